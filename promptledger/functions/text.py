@@ -6,7 +6,8 @@ Three different notions of white space are in play, and each is kept apart:
 - Python's ``str.strip`` trims requested model names before catalog lookup.
 - Unicode ``White_Space`` trims prompts and labels in the log analytics.
 
-Spark's own ``trim`` removes only U+0020, so none of them uses it.
+Spark's own ``trim`` removes only U+0020, so none of them uses it. Patterns end in ``\\z``: Java's
+``$`` also matches before a final line terminator such as U+0085.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ WHITE_SPACE_CLASS = r"\p{IsWhite_Space}"
 
 
 def _strip(col: Column, char_class: str) -> Column:
-    return F.regexp_replace(col, f"^{char_class}+|{char_class}+$", "")
+    return F.regexp_replace(col, f"^{char_class}+|{char_class}+\\z", "")
 
 
 def python_strip(col: Column) -> Column:
@@ -44,7 +45,7 @@ def white_space_trim(col: Column) -> Column:
 
 def is_blank_prompt(col: Column) -> Column:
     """True when the web client would refuse the prompt: null, or only characters its trim removes."""
-    return col.isNull() | col.rlike(f"^{CLIENT_TRIM_CLASS}*$")
+    return col.isNull() | col.rlike(f"^{CLIENT_TRIM_CLASS}*\\z")
 
 
 def simple_lower(col: Column) -> Column:

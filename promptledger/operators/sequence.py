@@ -4,8 +4,13 @@ A window with ``orderBy`` and no ``partitionBy`` moves every row into one task.
 range-partitioned on the order instead (Spark samples the keys, so a hot key value is split across
 partitions as long as the order is total), sorted within each partition, and numbered locally. The
 per-partition counts form a table with one row per partition, whose running sum gives each
-partition's offset; that table is broadcast back. One shuffle, balanced tasks, and the only
-single-task step runs over ``partitions`` rows.
+partition's offset; that table is broadcast back. Balanced tasks, and the only single-task step
+runs over ``partitions`` rows.
+
+The range boundaries come from a sample that Spark may draw again for every branch of a plan, so
+the range-partitioned rows are checkpointed once (to the cluster's shared checkpoint folder) and
+every branch reads those same partitions. The checkpoint also cuts the lineage, so a lost executor
+recomputes from the written partitions rather than from a fresh sample.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from promptledger.session import shared_dir
+
 _LOCAL_INDEX_BITS = 33  # monotonically_increasing_id keeps the record number in its low 33 bits
 
 
@@ -22,6 +29,14 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def range_partitioned(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``order``, written once, with its partition index ``_part``."""
+    n = _partitions(df, partitions)
+    shared_dir(df.sparkSession)
+    fixed = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    return fixed.withColumn("_part", F.spark_partition_id())
+
+
 def with_positions(
     df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None
 ) -> DataFrame:
@@ -29,12 +44,8 @@ def with_positions(
 
     Positions are exactly 1..N whatever the input partitioning.
     """
-    n = _partitions(df, partitions)
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_INDEX_BITS) - 1)))
+    ranged = range_partitioned(df, order, partitions).withColumn(
+        "_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_INDEX_BITS) - 1))
     )
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
@@ -58,11 +69,7 @@ def with_prior_max(
     ``order`` must be a total order. Partition maxima come from one small aggregate; their running
     maximum is broadcast back and combined with a running maximum inside each range partition.
     """
-    n = _partitions(df, partitions)
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .withColumn("_part", F.spark_partition_id())
-    )
+    ranged = range_partitioned(df, order, partitions)
     part_max = ranged.groupBy("_part").agg(F.max(value).alias("_part_max"))
     carried = part_max.select(
         "_part",
@@ -76,3 +83,44 @@ def with_prior_max(
         .withColumn(name, F.greatest("_carried", "_local_max"))
         .drop("_part", "_carried", "_local_max")
     )
+
+
+def with_gap_sessions(
+    df: DataFrame, keys: list[str], ts: str, tiebreak: str, gap_seconds: float, name: str = "session_start"
+) -> DataFrame:
+    """Add ``name``: the start time of each row's gap session within its ``keys``.
+
+    Rows of one key, ordered by ``ts`` then ``tiebreak``, form a session while each follows the
+    previous one by less than ``gap_seconds``. A window partitioned by the key would put a hot key in
+    one task, so the rows are range-partitioned on (keys, ts, tiebreak) instead. Each partition
+    learns the last row of the partitions before it from a one-row-per-partition table, flags
+    session starts, and carries the latest start forward the same way. ``ts`` must not be null.
+    """
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(ts).asc(), F.col(tiebreak).asc_nulls_first()]
+    point = F.struct(*[F.col(k) for k in keys], F.col(ts).alias("_ts"), F.col(tiebreak).alias("_tb"))
+    ranged = range_partitioned(df, order)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+
+    last_rows = ranged.groupBy("_part").agg(F.max(point).alias("_last"))
+    carried_last = last_rows.select("_part", F.max("_last").over(before).alias("_carried_last"))
+    within = Window.partitionBy("_part").orderBy(*order)
+    prev = F.coalesce(F.lag(point).over(within), F.col("_carried_last"))
+    same_key = F.lit(True)
+    for k in keys:
+        same_key = same_key & prev[k].eqNullSafe(F.col(k))
+    gap = F.timestamp_diff("MICROSECOND", prev["_ts"], F.col(ts))
+    new_session = prev.isNull() | ~same_key | (gap >= F.lit(int(gap_seconds * 1_000_000)))
+    flagged = (
+        ranged.join(F.broadcast(carried_last), "_part", "left")
+        .withColumn("_start", F.when(new_session, point))
+        .drop("_carried_last")
+    )
+    part_starts = flagged.groupBy("_part").agg(F.max("_start").alias("_part_start"))
+    carried_start = part_starts.select("_part", F.max("_part_start").over(before).alias("_carried_start"))
+    running = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        flagged.withColumn("_local_start", F.max("_start").over(running))
+        .join(F.broadcast(carried_start), "_part", "left")
+        .withColumn(name, F.coalesce(F.col("_local_start"), F.col("_carried_start"))["_ts"])
+        .drop("_part", "_start", "_local_start", "_carried_start")
+    )
