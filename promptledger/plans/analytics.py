@@ -5,105 +5,105 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from promptledger.operators import audits, latency
-from promptledger.session import use_utc
+from promptledger.session import prepare_session
 from promptledger.sources import tables
 
 
 def id_integrity_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return audits.id_integrity_audit(tables.request_logs(spark, data_dir))
 
 
 def out_of_order_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return audits.out_of_order_logs(tables.request_logs(spark, data_dir))
 
 
 def provider_label_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return audits.provider_label_variants(tables.request_logs(spark, data_dir))
 
 
 def null_output_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return audits.null_output_rate(tables.request_logs(spark, data_dir))
 
 
 def model_usage_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return audits.model_usage_share(tables.request_logs(spark, data_dir))
 
 
 def top_prompts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return audits.top_prompts(tables.request_logs(spark, data_dir))
 
 
 def prompt_length_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return audits.prompt_length_stats(tables.request_logs(spark, data_dir))
 
 
 def blank_prompt_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return audits.blank_prompt_audit(tables.request_logs(spark, data_dir))
 
 
 def volume_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return audits.volume_cube(tables.request_logs(spark, data_dir))
 
 
 def call_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return audits.call_bursts(tables.request_logs(spark, data_dir))
 
 
 def duplicate_log_entries_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return audits.duplicate_log_entries(tables.request_logs(spark, data_dir))
 
 
 def distinct_prompts_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return audits.distinct_prompts_approx(tables.request_logs(spark, data_dir))
 
 
 def sample_logs_for_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return audits.sample_logs_for_review(tables.request_logs(spark, data_dir))
 
 
 def latency_rollup_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return latency.latency_rollup_hourly(tables.request_logs(spark, data_dir))
 
 
 def latency_percentiles_by_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return latency.latency_percentiles_by_model(tables.request_logs(spark, data_dir))
 
 
 def latency_percentiles_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return latency.latency_percentiles_approx(tables.request_logs(spark, data_dir))
 
 
 def latency_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return latency.latency_outliers(tables.request_logs(spark, data_dir))
 
 
 def latency_length_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return latency.latency_length_fit(tables.request_logs(spark, data_dir))
 
 
 def latency_trend_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return latency.latency_trend_daily(tables.request_logs(spark, data_dir))
 
 
 def latency_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return latency.latency_histogram(tables.request_logs(spark, data_dir))

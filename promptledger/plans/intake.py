@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from promptledger.operators import catalog
 from promptledger.operators import requests as req
 from promptledger.schemas import PARSED_REQUESTS_SCHEMA, REQUESTS_SCHEMA
-from promptledger.session import scratch_path, use_utc
+from promptledger.session import prepare_session, scratch_path
 from promptledger.sources import tables
 
 
 def parse_requests_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate raw bodies; valid rows go to ``<out>/requests``, rejects to ``<out>/rejects``."""
-    use_utc(spark)
+    prepare_session(spark)
     out = out_dir or scratch_path(spark, "parsed-requests")
     raw = tables.raw_requests(spark, data_dir)
     parsed = req.parse_requests(raw)
@@ -33,7 +33,7 @@ def ingest_raw_requests_job(spark: SparkSession, data_dir: str, out_dir: str | N
 
     Both outputs are overwritten, so a rerun replaces them instead of adding rows.
     """
-    use_utc(spark)
+    prepare_session(spark)
     out = out_dir or scratch_path(spark, "ingested-requests")
     raw = tables.raw_requests(spark, data_dir)
     parsed = req.parse_requests(raw)
@@ -43,47 +43,47 @@ def ingest_raw_requests_job(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def reject_reason_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return req.reject_reason_counts(req.parse_requests(tables.raw_requests(spark, data_dir)))
 
 
 def prepare_prompts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return req.prepare_prompts(tables.requests(spark, data_dir))
 
 
 def dedupe_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return req.dedupe_requests(tables.requests(spark, data_dir))
 
 
 def unlogged_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return req.unlogged_requests(tables.requests(spark, data_dir), tables.request_logs(spark, data_dir))
 
 
 def reconcile_requests_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return req.reconcile_requests_logs(tables.requests(spark, data_dir), tables.request_logs(spark, data_dir))
 
 
 def available_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return catalog.available_models(tables.provider_models(spark, data_dir))
 
 
 def resolve_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return catalog.resolve_models(tables.requests(spark, data_dir), tables.provider_models(spark, data_dir))
 
 
 def requested_model_resolution_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return catalog.requested_model_resolution(
         tables.request_logs(spark, data_dir), tables.provider_models(spark, data_dir)
     )
 
 
 def fallback_rate_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return catalog.fallback_rate_by_day(tables.request_logs(spark, data_dir), tables.provider_models(spark, data_dir))

@@ -5,35 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from promptledger.operators import report
-from promptledger.session import use_utc
+from promptledger.session import prepare_session
 from promptledger.sources import tables
 
 
 def invoke_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return report.invoke_responses(tables.request_logs(spark, data_dir))
 
 
 def format_latencies_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return report.format_latencies(tables.request_logs(spark, data_dir))
 
 
 def localize_timestamps_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return report.localize_timestamps(tables.request_logs(spark, data_dir))
 
 
 def history_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return report.history_report(tables.request_logs(spark, data_dir))
 
 
 def daily_volume_local_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return report.daily_volume_local(tables.request_logs(spark, data_dir))
 
 
 def normalize_timestamps_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return report.normalize_timestamps(tables.log_lines(spark, data_dir))

@@ -56,3 +56,26 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def ship_code() -> None:
+    """Pickle this package's functions by value, so Python workers need not have it installed.
+
+    Executors run the vectorised helpers and provider calls of this package; sending the code with
+    each task keeps a job independent of how the cluster's Python environment was built.
+    """
+    from pyspark import cloudpickle
+
+    import promptledger
+
+    try:
+        cloudpickle.register_pickle_by_value(promptledger)
+    except ValueError:
+        pass
+
+
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """What every job needs before it builds a plan: a UTC session and code shipped by value."""
+    use_utc(spark)
+    ship_code()
+    return spark
