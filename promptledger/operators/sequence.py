@@ -124,3 +124,31 @@ def with_gap_sessions(
         .withColumn(name, F.coalesce(F.col("_local_start"), F.col("_carried_start"))["_ts"])
         .drop("_part", "_start", "_local_start", "_carried_start")
     )
+
+
+def with_prior_totals(
+    df: DataFrame, order: list[Column], flag: str, value: str, count_name: str, max_name: str
+) -> DataFrame:
+    """Add, for every row, the number of earlier rows with ``flag`` true and the largest earlier
+    non-null ``value``, over the total order ``order``.
+
+    Like :func:`with_positions`, the rows are range-partitioned once; each partition's flagged
+    count and maximum form a one-row-per-partition table whose running totals are broadcast back
+    and added to running totals inside the partition.
+    """
+    ranged = range_partitioned(df, order)
+    counted = F.col(flag).cast("bigint")
+    per_part = ranged.groupBy("_part").agg(F.sum(counted).alias("_n"), F.max(value).alias("_m"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_part.select(
+        "_part", F.sum("_n").over(before).alias("_carried_n"), F.max("_m").over(before).alias("_carried_m")
+    )
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.withColumn("_local_n", F.sum(counted).over(within))
+        .withColumn("_local_m", F.max(value).over(within))
+        .join(F.broadcast(carried), "_part", "left")
+        .withColumn(count_name, F.coalesce("_carried_n", F.lit(0)) + F.coalesce("_local_n", F.lit(0)))
+        .withColumn(max_name, F.greatest("_carried_m", "_local_m"))
+        .drop("_part", "_local_n", "_local_m", "_carried_n", "_carried_m")
+    )
