@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promptledger.operators import audits, latency
+from promptledger.operators import audits, latency, similarity
 from promptledger.session import prepare_session
 from promptledger.sources import tables
 
@@ -107,3 +107,24 @@ def latency_trend_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def latency_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     return latency.latency_histogram(tables.request_logs(spark, data_dir))
+
+
+def exact_prompt_cache_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return similarity.exact_prompt_cache_hits(tables.request_logs(spark, data_dir))
+
+
+def near_duplicate_prompts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return similarity.near_duplicate_prompts(tables.request_logs(spark, data_dir))
+
+
+def prompt_duplicate_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return similarity.prompt_duplicate_clusters(tables.request_logs(spark, data_dir))
+
+
+def semantic_cache_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request matched to the most similar answered log prompt of the same model."""
+    prepare_session(spark)
+    return similarity.semantic_cache_lookup(tables.requests(spark, data_dir), tables.request_logs(spark, data_dir))
