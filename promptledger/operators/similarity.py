@@ -44,22 +44,24 @@ def shingles(words: Column) -> Column:
     array is computed once per prompt rather than once per run.
     """
     count = F.size(words)
-    runs = count - F.lit(SHINGLE_WORDS - 1)
+    runs = F.greatest(count - F.lit(SHINGLE_WORDS - 1), F.lit(0))
     shifted = [F.slice(words, F.lit(1 + k), runs) for k in range(SHINGLE_WORDS)]
     joined = F.transform(F.arrays_zip(*shifted), lambda z: F.concat_ws(" ", z["0"], z["1"], z["2"]))
     return F.when(count >= F.lit(SHINGLE_WORDS), F.array_distinct(joined)).otherwise(F.array().cast("array<string>"))
 
 
 def content_key(text: Column) -> Column:
-    """A fixed-size key for a text (SHA-256), so long prompts are not copied once per shingle."""
-    return F.sha2(text, 256)
+    """A fixed-size key for a text (32-byte SHA-256), so long prompts are not copied once per shingle."""
+    return F.unhex(F.sha2(text, 256))
 
 
 def shingle_sets(prompts: DataFrame, prompt_col: str = "prompt") -> DataFrame:
-    """Distinct normalized prompts with at least three words: ``key``, ``norm``, ``shingles``, ``n``."""
+    """Distinct normalized prompts: ``key``, ``norm``, ``shingles`` and their count ``n``."""
     norms = prompts.where(F.col(prompt_col).isNotNull()).select(normalize_prompt(F.col(prompt_col)).alias("norm")).distinct()
-    sets = with_shingles(norms.select(content_key(F.col("norm")).alias("key"), "norm"))
-    return sets.where(F.col("n") > 0)
+    # Prompts under three words have no shingles and so never reach a candidate; no filter is
+    # applied here, because Spark would push it below the projections and repeat the whole
+    # normalisation and shingling inside the filter.
+    return with_shingles(norms.select(content_key(F.col("norm")).alias("key"), "norm"))
 
 
 def with_shingles(df: DataFrame, norm_col: str = "norm") -> DataFrame:
@@ -80,7 +82,9 @@ def _prefixes(sets: DataFrame, frequency: DataFrame, threshold: float) -> DataFr
     ranked = tokens.join(frequency, "shingle")
     position = F.row_number().over(Window.partitionBy("key").orderBy(F.col("df").asc(), F.col("shingle").asc()))
     prefix_len = F.col("n") - _min_overlap(F.col("n"), threshold) + F.lit(1)
-    return ranked.withColumn("_pos", position).where(F.col("_pos") <= prefix_len).select("key", "n", "shingle")
+    in_prefix = ranked.withColumn("_pos", position).where(F.col("_pos") <= prefix_len)
+    # A shingle found in one prompt only cannot pair that prompt with another one.
+    return in_prefix.where(F.col("df") >= F.lit(2)).select("key", "n", "shingle")
 
 
 def _size_compatible(n_a: Column, n_b: Column, threshold: float) -> Column:
@@ -108,11 +112,18 @@ def candidate_pairs(sets: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Da
     )
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared folder, for inputs that feed several branches of a plan."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def similar_pairs(sets: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """All pairs of distinct normalized prompts with Jaccard index >= ``threshold``, exactly.
 
-    ``sets`` comes from :func:`shingle_sets`. Returns ``prompt_a < prompt_b`` (code-point order),
-    their keys and ``similarity``.
+    ``sets`` comes from :func:`shingle_sets` and feeds four branches (frequencies, prefixes, both
+    sides of the check), so pass it through :func:`written_once`. Returns ``prompt_a < prompt_b``
+    (code-point order), their keys and ``similarity``.
     """
     candidates = candidate_pairs(sets, threshold)
     sa = sets.select(F.col("key").alias("a"), F.col("norm").alias("t_a"), F.col("shingles").alias("s_a"))
@@ -131,7 +142,7 @@ def similar_pairs(sets: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Data
 
 def near_duplicate_prompts(logs: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Pairs of different logged prompts whose shingle sets have Jaccard index >= ``threshold``."""
-    return similar_pairs(shingle_sets(logs), threshold).select("prompt_a", "prompt_b", "similarity")
+    return similar_pairs(written_once(shingle_sets(logs)), threshold).select("prompt_a", "prompt_b", "similarity")
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -168,7 +179,7 @@ def prompt_duplicate_clusters(logs: DataFrame, threshold: float = DEFAULT_THRESH
     Components are found on the fixed-size prompt keys; each component is then named by its
     smallest normalized prompt.
     """
-    sets = shingle_sets(logs)
+    sets = written_once(shingle_sets(logs))
     pairs = similar_pairs(sets, threshold)
     components = connected_components(pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")))
     members = components.join(sets.select(F.col("key").alias("node"), "norm"), "node")
@@ -230,10 +241,8 @@ def semantic_cache_lookup(
     )
     # One shingle set per (model, normalized prompt) on either side.
     side_keys = content_key(F.concat_ws("\u0000", F.coalesce(F.col("model"), F.lit("\u0001")), F.col("norm")))
-    logged_sets = with_shingles(best_source.select(side_keys.alias("key"), "model", "norm")).where(F.col("n") > 0)
-    asked_sets = with_shingles(asked.select("model", "norm").distinct().select(side_keys.alias("key"), "model", "norm")).where(
-        F.col("n") > 0
-    )
+    logged_sets = with_shingles(best_source.select(side_keys.alias("key"), "model", "norm"))
+    asked_sets = with_shingles(asked.select("model", "norm").distinct().select(side_keys.alias("key"), "model", "norm"))
     frequency = (
         logged_sets.select(F.explode("shingles").alias("shingle"))
         .unionByName(asked_sets.select(F.explode("shingles").alias("shingle")))
