@@ -4,17 +4,22 @@ A replayed batch logs the same request again under a new id. Merging keeps, per
 with the smallest id, and keeps every row without a request id once (by its log id). The rule is a
 minimum, so merging is order-independent and merging a batch twice changes nothing. The minimum is
 a partial aggregate over a struct, so a request id that was replayed very often is still combined
-inside each task before the shuffle.
+inside each task before the shuffle. The store is bucketed by the merge key so that a merge
+rewrites only the buckets its batch touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from promptledger.schemas import REQUEST_LOGS_SCHEMA
+from promptledger.session import shared_dir
+from promptledger.sources.store import path_exists
 
 MERGED_COLUMNS = [f.name for f in REQUEST_LOGS_SCHEMA.fields]
+DEFAULT_BUCKETS = 64
 
 
 def merge_rows(rows: DataFrame) -> DataFrame:
@@ -30,18 +35,45 @@ def merge_rows(rows: DataFrame) -> DataFrame:
     return keyed_out.select(*MERGED_COLUMNS).unionByName(unkeyed_out.select(*MERGED_COLUMNS))
 
 
-def merge_log_batches(batches: DataFrame, store_path: str) -> DataFrame:
+def merge_bucket(buckets: int) -> Column:
+    """The store bucket of a row: a hash of its request id, or of its log id when it has none."""
+    key = F.coalesce(F.col("request_id"), F.col("id"))
+    kind = F.col("request_id").isNull().cast("int")
+    return F.pmod(F.xxhash64(kind, key), F.lit(buckets)).cast("int")
+
+
+def merge_log_batches(batches: DataFrame, store_path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge ``batches`` into the merged store at ``store_path`` and return the store as written.
 
-    The merged rows are checkpointed before the store is rewritten, so the write never reads the
-    files it replaces.
+    The store is partitioned into ``buckets`` hash buckets of the merge key. Only the buckets that
+    the batch touches are read, merged and rewritten (dynamic partition overwrite), so a small
+    batch costs a small rewrite however large the store is. The merged rows are checkpointed before
+    the write, so the write never reads the files it replaces.
     """
     spark = batches.sparkSession
-    from promptledger.session import shared_dir
-    from promptledger.sources.store import scan_logs
-
     shared_dir(spark)
-    current = scan_logs(spark, store_path).select(*MERGED_COLUMNS)
-    merged = merge_rows(current.unionByName(batches.select(*MERGED_COLUMNS))).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(store_path)
-    return spark.read.schema(REQUEST_LOGS_SCHEMA).parquet(store_path)
+    incoming = batches.select(*MERGED_COLUMNS).withColumn("bucket", merge_bucket(buckets))
+    touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+    if not touched:
+        return read_merged(spark, store_path)
+    current = read_merged(spark, store_path, with_bucket=True).where(F.col("bucket").isin(touched))
+    combined = current.unionByName(incoming)
+    merged = merge_rows(combined.drop("bucket")).withColumn("bucket", merge_bucket(buckets)).checkpoint(eager=True)
+    (
+        merged.repartitionByRange("bucket", "request_id", "id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(store_path)
+    )
+    return read_merged(spark, store_path)
+
+
+def read_merged(spark, store_path: str, with_bucket: bool = False) -> DataFrame:
+    """The merged store (empty when absent), with the merge columns and optionally its bucket."""
+    schema = T.StructType(REQUEST_LOGS_SCHEMA.fields + [T.StructField("bucket", T.IntegerType(), True)])
+    if not path_exists(spark, store_path):
+        empty = spark.createDataFrame([], schema)
+        return empty if with_bucket else empty.drop("bucket")
+    stored = spark.read.schema(schema).parquet(store_path)
+    return stored if with_bucket else stored.drop("bucket")

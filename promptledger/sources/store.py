@@ -17,7 +17,8 @@ PARTITION_COLUMNS = ["log_date", "batch_id"]
 STORE_COLUMNS = LOG_COLUMNS + ["request_id"] + PARTITION_COLUMNS
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -26,7 +27,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """Every stored row with its partition columns; an absent store gives no rows."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], STORE_SCHEMA)
     return spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORE_COLUMNS)
 
@@ -36,7 +37,7 @@ def scan_logs(spark: SparkSession, path: str) -> DataFrame:
 
     A path that does not exist yet gives zero rows with the same columns and types.
     """
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], REQUEST_LOGS_SCHEMA)
     return spark.read.schema(REQUEST_LOGS_SCHEMA).parquet(path)
 
