@@ -56,22 +56,31 @@ def as_store_rows(records: DataFrame, batch_id: str) -> DataFrame:
 def append_logs(records: DataFrame, path: str, batch_id: str) -> DataFrame:
     """Append ``records`` to the store under ``batch_id`` and return the store as now stored.
 
-    The store is created when absent. Appending the same batch id again overwrites that batch only.
+    The store is created when absent. A new batch id is appended; appending a batch id that is
+    already stored overwrites that batch's partitions only (dynamic partition overwrite).
     Rows are range-partitioned on (log_date, created_at) before the write, so each task writes a
     contiguous stretch of days and a busy day is split across tasks instead of landing in one.
     """
     spark = records.sparkSession
-    (
-        as_store_rows(records, batch_id)
-        .repartitionByRange("log_date", "created_at")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
+    writer = as_store_rows(records, batch_id).repartitionByRange("log_date", "created_at").write
+    if batch_present(spark, path, batch_id):
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("append")
+    writer.partitionBy(*PARTITION_COLUMNS).parquet(path)
     return read_store(spark, path)
 
 
+def batch_present(spark: SparkSession, path: str, batch_id: str) -> bool:
+    """Whether any partition of ``batch_id`` exists in the store (a glob over its folders)."""
+    jvm = spark.sparkContext._jvm
+    escaped = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(batch_id)
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/log_date=*/batch_id={escaped}")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
 def max_stored_id(spark: SparkSession, path: str, excluding_batch: str | None = None) -> int:
     """Highest id in the store (0 when empty), optionally ignoring one batch that is being replaced."""
     stored = read_store(spark, path)
