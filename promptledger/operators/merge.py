@@ -77,3 +77,12 @@ def read_merged(spark, store_path: str, with_bucket: bool = False) -> DataFrame:
         return empty if with_bucket else empty.drop("bucket")
     stored = spark.read.schema(schema).parquet(store_path)
     return stored if with_bucket else stored.drop("bucket")
+
+
+# Reference SQL (DuckDB) for merging the whole log: the smallest id per request id, and every row
+# without a request id.
+MERGED_LOG_SQL = """
+SELECT * FROM request_logs
+WHERE request_id IS NULL
+   OR id IN (SELECT min(id) FROM request_logs WHERE request_id IS NOT NULL GROUP BY request_id)
+"""
