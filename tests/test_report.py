@@ -85,7 +85,7 @@ def test_history_order_matches_reference(spark, mid_dir):
 def _client_time(text):
     """The client's reading of an ISO creation time, stated in plain Python."""
     import re
-    from datetime import timedelta, timezone
+    from datetime import timedelta
 
     m = re.fullmatch(r"(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:?\d{2})?", text or "")
     if not m:
