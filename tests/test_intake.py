@@ -159,3 +159,8 @@ def test_reject_counts(spark, mid_dir):
             c[1].add(r["request_id"])
     got = {r.reason: (r.rows, r.request_ids) for r in jobs.reject_reason_counts_job(spark, mid_dir).collect()}
     assert got == {k: (v[0], len(v[1])) for k, v in want.items()}
+
+
+def test_resolution_columns_are_typed_even_when_nothing_fails(spark, small_dir):
+    schema = {f.name: f.dataType.simpleString() for f in jobs.resolve_models_job(spark, small_dir).schema.fields}
+    assert schema == {"request_id": "bigint", "model": "string", "resolved_model": "string", "error": "string"}
