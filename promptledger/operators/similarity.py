@@ -221,6 +221,23 @@ def exact_prompt_cache_hits(logs: DataFrame) -> DataFrame:
     return joined.where(later).select("id", F.col("_first")["id"].alias("source_id"), F.col("latency_ms").alias("saved_ms"))
 
 
+def prompt_cache_savings(logs: DataFrame) -> DataFrame:
+    """Per stored model: calls, calls an exact prompt cache would have served, their share, and the
+    latency those calls took (what the cache would have saved), from :func:`exact_prompt_cache_hits`."""
+    hits = exact_prompt_cache_hits(logs).select("id", F.lit(True).alias("_hit"))
+    flagged = logs.select("id", "model", "latency_ms").join(hits, "id", "left")
+    hit = F.col("_hit").isNotNull()
+    return (
+        flagged.groupBy("model")
+        .agg(
+            F.count(F.lit(1)).alias("calls"),
+            F.count_if(hit).alias("cache_hits"),
+            F.sum(F.when(hit, F.col("latency_ms"))).alias("saved_ms"),
+        )
+        .withColumn("hit_share", F.col("cache_hits") / F.col("calls"))
+    )
+
+
 def semantic_cache_lookup(
     requests: DataFrame, logs: DataFrame, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
@@ -303,3 +320,26 @@ SELECT r.id, f.source_id, r.latency_ms AS saved_ms
 FROM rows r JOIN firsts f ON r.model IS NOT DISTINCT FROM f.model AND r.key_prompt = f.key_prompt
 WHERE (r.created_at, r.id) > f.first_at
 """
+
+CACHE_SAVINGS_BY_MODEL_SQL = r"""
+WITH rows AS (
+  SELECT id, model, latency_ms, created_at, output,
+         regexp_replace(prompt,
+           '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
+           '', 'g') AS key_prompt
+  FROM request_logs WHERE created_at IS NOT NULL AND prompt IS NOT NULL
+), firsts AS (
+  SELECT model, key_prompt, min((created_at, id)) AS first_at
+  FROM rows WHERE output IS NOT NULL AND output <> '' AND key_prompt <> ''
+  GROUP BY model, key_prompt
+), hits AS (
+  SELECT r.id
+  FROM rows r JOIN firsts f ON r.model IS NOT DISTINCT FROM f.model AND r.key_prompt = f.key_prompt
+  WHERE (r.created_at, r.id) > f.first_at
+)
+SELECT l.model, count(*) AS calls, count(h.id) AS cache_hits,
+       sum(CASE WHEN h.id IS NOT NULL THEN l.latency_ms END) AS saved_ms,
+       count(h.id) / count(*) AS hit_share
+FROM request_logs l LEFT JOIN hits h ON l.id = h.id
+GROUP BY l.model
+"""

@@ -128,3 +128,9 @@ def semantic_cache_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request matched to the most similar answered log prompt of the same model."""
     prepare_session(spark)
     return similarity.semantic_cache_lookup(tables.requests(spark, data_dir), tables.request_logs(spark, data_dir))
+
+
+def prompt_cache_savings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, the calls and latency an exact prompt cache would have saved over the whole log."""
+    prepare_session(spark)
+    return similarity.prompt_cache_savings(tables.request_logs(spark, data_dir))
