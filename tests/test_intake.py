@@ -13,6 +13,7 @@ def _iso(v):
     return v.isoformat() if hasattr(v, "isoformat") else v
 
 
+# made-up request bodies for the test, several deliberately broken
 @pytest.mark.parametrize(
     "body, reason",
     [
@@ -40,6 +41,7 @@ def test_body_reasons(spark, body, reason):
 
 
 def test_decoded_strings_are_kept_exactly(spark):
+    # a made-up body with escapes
     body = '{"provider":" g ","model":"m\\t","prompt":"caf\\u00e9 \\ud83d\\ude00\\n"}'
     raw = spark.createDataFrame([(1, body, None)], RAW_REQUESTS_SCHEMA)
     row = requests.parse_requests(raw).collect()[0]

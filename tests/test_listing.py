@@ -10,6 +10,7 @@ from promptledger.schemas import REQUEST_LOGS_SCHEMA
 
 @pytest.fixture(scope="module")
 def five_rows(spark):
+    # made-up log rows for the test, with one row of nulls
     rows = [
         (1, "gemini", "a", "p1", "o1", 1.0, "ok", datetime(2024, 1, 9, 23, 59, 59), None, None),
         (2, "gemini", "b", "p2", "o2", 2.0, "ok", datetime(2024, 1, 10, 0, 0, 0), None, None),

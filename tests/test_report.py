@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from promptledger.functions.times import normalize_iso_text, to_display_time
 
 
+# made-up creation-time texts for the test, including unreadable ones
 @pytest.mark.parametrize(
     "text, shown",
     [
