@@ -130,6 +130,9 @@ def test_request_tables_match_reference(spark, data_root, folder):
     assert_same_rows(jobs.reconcile_requests_logs_job(spark, d), d, requests.REQUEST_LOG_RECONCILIATION_SQL)
     assert_same_rows(jobs.prepare_prompts_job(spark, d), d, requests.SEND_RULES_SQL)
     assert_same_rows(jobs.available_models_job(spark, d), d, catalog.GENERATION_MODEL_NAMES_SQL)
+    assert_same_rows(jobs.resolve_models_job(spark, d), d, catalog.REQUEST_MODEL_RESOLUTION_SQL)
+    assert_same_rows(jobs.requested_model_resolution_job(spark, d), d, catalog.LOGGED_MODEL_RESOLUTION_SQL)
+    assert_same_rows(jobs.fallback_rate_by_day_job(spark, d), d, catalog.DAILY_FALLBACK_SHARE_SQL)
 
 
 def test_ingest_keeps_one_valid_request_per_id_and_reruns_cleanly(spark, mid_dir, tmp_path):
