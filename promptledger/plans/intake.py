@@ -43,41 +43,49 @@ def ingest_raw_requests_job(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def reject_reason_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid raw request bodies counted by rejection reason."""
     prepare_session(spark)
     return req.reject_reason_counts(req.parse_requests(tables.raw_requests(spark, data_dir)))
 
 
 def prepare_prompts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web client's send rules applied to requests: blank prompts dropped, defaults filled."""
     prepare_session(spark)
     return req.prepare_prompts(tables.requests(spark, data_dir))
 
 
 def dedupe_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redelivered requests collapsed to their first submission."""
     prepare_session(spark)
     return req.dedupe_requests(tables.requests(spark, data_dir))
 
 
 def unlogged_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests with no row in the log yet: the work left after a stop."""
     prepare_session(spark)
     return req.unlogged_requests(tables.requests(spark, data_dir), tables.request_logs(spark, data_dir))
 
 
 def reconcile_requests_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request id matched between requests and log: pending, logged, duplicated or orphan."""
     prepare_session(spark)
     return req.reconcile_requests_logs(tables.requests(spark, data_dir), tables.request_logs(spark, data_dir))
 
 
 def available_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model names usable for text generation, in full and short form."""
     prepare_session(spark)
     return catalog.available_models(tables.provider_models(spark, data_dir))
 
 
 def resolve_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model each request will run on, with ordered fallbacks."""
     prepare_session(spark)
     return catalog.resolve_models(tables.requests(spark, data_dir), tables.provider_models(spark, data_dir))
 
 
 def requested_model_resolution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each model name in the log, what it resolves to and whether calls fell back."""
     prepare_session(spark)
     return catalog.requested_model_resolution(
         tables.request_logs(spark, data_dir), tables.provider_models(spark, data_dir)
@@ -85,5 +93,6 @@ def requested_model_resolution_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def fallback_rate_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of calls whose requested model silently fell back."""
     prepare_session(spark)
     return catalog.fallback_rate_by_day(tables.request_logs(spark, data_dir), tables.provider_models(spark, data_dir))

@@ -17,11 +17,15 @@ from pyspark.sql import DataFrame
 
 
 class Provider(Protocol):
+    """A model client: ``generate`` returns the reply text, ``None`` for no text, or raises."""
+
     def generate(self, model: str, prompt: str) -> str | None: ...
 
 
 @dataclass(frozen=True)
 class ProviderSpec:
+    """A registered provider: the factory each task calls for its client, and its catalog if any."""
+
     factory: Callable[[], Provider]
     catalog: DataFrame | None = None
 
@@ -33,13 +37,16 @@ class ProviderRegistry:
         self._specs: dict[str, ProviderSpec] = {}
 
     def register(self, name: str, factory: Callable[[], Provider], catalog: DataFrame | None = None) -> None:
+        """Register ``factory`` (and its model catalog) under ``name``, replacing any earlier entry."""
         self._specs.pop(name, None)
         self._specs[name] = ProviderSpec(factory, catalog)
 
     def names(self) -> list[str]:
+        """Registered names in registration order."""
         return list(self._specs)
 
     def get(self, name: str) -> ProviderSpec:
+        """The entry registered as ``name``; an unknown name raises and lists the registered ones."""
         if name not in self._specs:
             raise RuntimeError(f"Provider '{name}' not found. Registered: {self.names()}")
         return self._specs[name]
