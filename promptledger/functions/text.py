@@ -69,4 +69,5 @@ def code_points(col: Column) -> Column:
 
 
 def null_or_empty(col: Column) -> Column:
+    """True for null or ''."""
     return col.isNull() | (col == F.lit(""))

@@ -166,6 +166,7 @@ def latency_trend_daily(logs: DataFrame, days: int = 7) -> DataFrame:
 
 
 def latency_bucket(col):
+    """The histogram bucket label of a latency: 'null', 'negative' or a range of ``LATENCY_BUCKETS``."""
     expr = F.when(col.isNull(), F.lit("null")).when(col < 0, F.lit("negative"))
     for label, lower in reversed(LATENCY_BUCKETS):
         expr = expr.when(col >= F.lit(lower), F.lit(label))

@@ -34,6 +34,7 @@ def normalize_prompt(col: Column) -> Column:
 
 
 def words_of(norm: Column) -> Column:
+    """The space-separated words of a normalized prompt."""
     return F.split(norm, " ")
 
 
@@ -93,6 +94,7 @@ def _size_compatible(n_a: Column, n_b: Column, threshold: float) -> Column:
 
 
 def jaccard(a: Column, b: Column) -> Column:
+    """Jaccard index of two arrays of distinct elements."""
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
