@@ -15,8 +15,10 @@ recomputes from the written partitions rather than from a fresh sample.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from promptledger.session import shared_dir
 
@@ -61,28 +63,53 @@ def with_positions(
     )
 
 
+def _carry_forward(values: dict[int, object], combine) -> dict[int, object]:
+    """For each partition number, ``combine`` of the values of all earlier partitions (None if none)."""
+    carried, acc = {}, None
+    for part in sorted(values):
+        carried[part] = acc
+        value = values[part]
+        if value is not None:
+            acc = value if acc is None else combine(acc, value)
+    return carried
+
+
 def with_prior_max(
     df: DataFrame, order: list[Column], value: str, name: str, partitions: int | None = None
 ) -> DataFrame:
     """Add ``name``: the largest non-null ``value`` over all rows strictly before each row in ``order``.
 
-    ``order`` must be a total order. Partition maxima come from one small aggregate; their running
-    maximum is broadcast back and combined with a running maximum inside each range partition.
+    ``order`` must be a total order. The checkpointed range partitions are already sorted, so each
+    partition computes its running maximum in place (``mapInPandas``, no exchange) starting from the
+    maximum of all earlier partitions, taken from a one-row-per-partition aggregate.
     """
     ranged = range_partitioned(df, order, partitions)
-    part_max = ranged.groupBy("_part").agg(F.max(value).alias("_part_max"))
-    carried = part_max.select(
-        "_part",
-        F.max("_part_max").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_carried"),
-    )
-    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        ranged.withColumn("_local_max", F.max(value).over(within))
-        .join(F.broadcast(carried), "_part")
-        .withColumn(name, F.greatest("_carried", "_local_max"))
-        .drop("_part", "_carried", "_local_max")
-    )
+    maxima = {r["_part"]: r["_m"] for r in ranged.groupBy("_part").agg(F.max(value).alias("_m")).collect()}
+    carried = _carry_forward(maxima, max)
+    value_type = ranged.schema[value].dataType
+    out_schema = T.StructType([f for f in ranged.schema.fields if f.name != "_part"] + [T.StructField(name, value_type, True)])
+    columns = [f.name for f in out_schema.fields]
+
+    def run(batches):
+        current = None
+        started = False
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if not started:
+                current = carried.get(int(pdf["_part"].iloc[0]))
+                current = None if current is None else pd.Series([current]).astype(pdf[value].dtype).iloc[0]
+                started = True
+            running = pdf[value].cummax().ffill()
+            prior = running.shift(1)
+            if current is not None:
+                prior = prior.where(prior.notna() & (prior > current), current)
+            last = running.iloc[-1]
+            if pd.notna(last) and (current is None or last > current):
+                current = last
+            yield pdf.assign(**{name: prior})[columns]
+
+    return ranged.mapInPandas(run, out_schema)
 
 
 def with_gap_sessions(
@@ -126,29 +153,54 @@ def with_gap_sessions(
     )
 
 
-def with_prior_totals(
-    df: DataFrame, order: list[Column], flag: str, value: str, count_name: str, max_name: str
+def with_prior_count_and_last(
+    df: DataFrame, order: list[str], flag: str, value: str, count_name: str, last_name: str, keep: list[str]
 ) -> DataFrame:
-    """Add, for every row, the number of earlier rows with ``flag`` true and the largest earlier
-    non-null ``value``, over the total order ``order``.
+    """For every row: how many earlier rows have ``flag`` true, and ``value`` of the latest such row.
 
-    Like :func:`with_positions`, the rows are range-partitioned once; each partition's flagged
-    count and maximum form a one-row-per-partition table whose running totals are broadcast back
-    and added to running totals inside the partition.
+    ``order`` names the columns of a total order, each ascending with nulls first (the order in
+    which Spark also compares structs of them). As in :func:`with_prior_max`, each checkpointed
+    range partition computes its running count and latest value in place, starting from the
+    totals of all earlier partitions; only the ``keep`` columns are passed through.
     """
-    ranged = range_partitioned(df, order)
-    counted = F.col(flag).cast("bigint")
-    per_part = ranged.groupBy("_part").agg(F.sum(counted).alias("_n"), F.max(value).alias("_m"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_part.select(
-        "_part", F.sum("_n").over(before).alias("_carried_n"), F.max("_m").over(before).alias("_carried_m")
-    )
-    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        ranged.withColumn("_local_n", F.sum(counted).over(within))
-        .withColumn("_local_m", F.max(value).over(within))
-        .join(F.broadcast(carried), "_part", "left")
-        .withColumn(count_name, F.coalesce("_carried_n", F.lit(0)) + F.coalesce("_local_n", F.lit(0)))
-        .withColumn(max_name, F.greatest("_carried_m", "_local_m"))
-        .drop("_part", "_local_n", "_local_m", "_carried_n", "_carried_m")
+    ranged = range_partitioned(df, [F.col(c).asc_nulls_first() for c in order])
+    flagged = F.col(flag)
+    counts = {r["_part"]: r["_n"] for r in ranged.groupBy("_part").agg(F.count_if(flagged).alias("_n")).collect()}
+    lasts = {
+        r["_part"]: r["_v"]
+        for r in ranged.where(flagged)
+        .groupBy("_part")
+        .agg(F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("_v"))
+        .collect()
+    }
+    carried_n = _carry_forward(counts, lambda a, b: a + b)
+    carried_v = _carry_forward(lasts, lambda a, b: b)
+    value_type = ranged.schema[value].dataType
+    out_schema = T.StructType(
+        [ranged.schema[c] for c in keep]
+        + [T.StructField(count_name, T.LongType(), True), T.StructField(last_name, value_type, True)]
     )
+    columns = [f.name for f in out_schema.fields]
+
+    def run(batches):
+        count, last = 0, None
+        started = False
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if not started:
+                part = int(pdf["_part"].iloc[0])
+                count = int(carried_n.get(part) or 0)
+                last = carried_v.get(part)
+                started = True
+            hits = pdf[flag].astype(bool)
+            before = hits.astype("int64").cumsum().shift(1, fill_value=0) + count
+            seen = pdf[value].where(hits).ffill().shift(1)
+            if last is not None:
+                seen = seen.fillna(last)
+            if hits.any():
+                last = pdf[value][hits].iloc[-1]
+            count += int(hits.sum())
+            yield pdf.assign(**{count_name: before.astype("int64"), last_name: seen})[columns]
+
+    return ranged.mapInPandas(run, out_schema)
