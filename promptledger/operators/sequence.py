@@ -11,6 +11,11 @@ The range boundaries come from a sample that Spark may draw again for every bran
 the range-partitioned rows are checkpointed once (to the cluster's shared checkpoint folder) and
 every branch reads those same partitions. The checkpoint also cuts the lineage, so a lost executor
 recomputes from the written partitions rather than from a fresh sample.
+
+Running values (maxima, counts, the latest flagged value, gap sessions) are computed inside the
+sorted partitions with ``mapInPandas``: a window partitioned by the partition number would need a
+hash exchange that puts several partitions into some tasks. What a partition needs from the ones
+before it comes from a summary with one row per partition.
 """
 
 from __future__ import annotations
@@ -112,6 +117,19 @@ def with_prior_max(
     return ranged.mapInPandas(run, out_schema)
 
 
+def _same_keys(left: pd.DataFrame, right: pd.DataFrame) -> pd.Series:
+    same = pd.Series(True, index=left.index)
+    for column in left.columns:
+        a, b = left[column], right[column]
+        same &= (a == b).fillna(False) | (a.isna() & b.isna())
+    return same
+
+
+def _as_us(values: pd.Series) -> pd.Series:
+    """Microseconds since the epoch; exact in a float64 column, which pandas uses once nulls appear."""
+    return pd.to_datetime(values).astype("datetime64[us]").astype("int64")
+
+
 def with_gap_sessions(
     df: DataFrame, keys: list[str], ts: str, tiebreak: str, gap_seconds: float, name: str = "session_start"
 ) -> DataFrame:
@@ -119,38 +137,106 @@ def with_gap_sessions(
 
     Rows of one key, ordered by ``ts`` then ``tiebreak``, form a session while each follows the
     previous one by less than ``gap_seconds``. A window partitioned by the key would put a hot key in
-    one task, so the rows are range-partitioned on (keys, ts, tiebreak) instead. Each partition
-    learns the last row of the partitions before it from a one-row-per-partition table, flags
-    session starts, and carries the latest start forward the same way. ``ts`` must not be null.
+    one task, so the rows are range-partitioned on (keys, ts, tiebreak) instead. A first pass
+    summarises each sorted partition (its first and last row and its latest internal session
+    start); the summaries, one per partition, are chained in order on the driver; a second pass
+    labels every row, seeded with the last row and the open session of the partitions before it.
+    ``ts`` must not be null.
     """
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(ts).asc(), F.col(tiebreak).asc_nulls_first()]
-    point = F.struct(*[F.col(k) for k in keys], F.col(ts).alias("_ts"), F.col(tiebreak).alias("_tb"))
     ranged = range_partitioned(df, order)
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-
-    last_rows = ranged.groupBy("_part").agg(F.max(point).alias("_last"))
-    carried_last = last_rows.select("_part", F.max("_last").over(before).alias("_carried_last"))
-    within = Window.partitionBy("_part").orderBy(*order)
-    prev = F.coalesce(F.lag(point).over(within), F.col("_carried_last"))
-    same_key = F.lit(True)
-    for k in keys:
-        same_key = same_key & prev[k].eqNullSafe(F.col(k))
-    gap = F.timestamp_diff("MICROSECOND", prev["_ts"], F.col(ts))
-    new_session = prev.isNull() | ~same_key | (gap >= F.lit(int(gap_seconds * 1_000_000)))
-    flagged = (
-        ranged.join(F.broadcast(carried_last), "_part", "left")
-        .withColumn("_start", F.when(new_session, point))
-        .drop("_carried_last")
+    gap_us = int(gap_seconds * 1_000_000)
+
+    def flags(frame: pd.DataFrame, prev_keys: pd.DataFrame | None, prev_ts: int | None) -> pd.Series:
+        stamps = _as_us(frame[ts])
+        shifted_keys = frame[keys].shift(1)
+        shifted_ts = stamps.shift(1)
+        if prev_keys is not None:
+            for column in keys:
+                shifted_keys.loc[shifted_keys.index[0], column] = prev_keys[column]
+            shifted_ts.iloc[0] = prev_ts
+        new = ~_same_keys(frame[keys], shifted_keys) | shifted_ts.isna() | ((stamps - shifted_ts) >= gap_us)
+        if prev_keys is None:
+            new.iloc[0] = True
+        return new
+
+    summary_fields = [T.StructField("_part", T.IntegerType())]
+    summary_fields += [T.StructField(f"_first_{k}", ranged.schema[k].dataType) for k in keys]
+    summary_fields += [T.StructField(f"_last_{k}", ranged.schema[k].dataType) for k in keys]
+    summary_fields += [
+        T.StructField("_first_ts", T.LongType()),
+        T.StructField("_last_ts", T.LongType()),
+        T.StructField("_inner_start", T.LongType()),
+    ]
+
+    def summarise(batches):
+        first, last, inner = None, None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if first is None:
+                first = pdf.iloc[0]
+                new = flags(pdf, None, None)
+                new.iloc[0] = False
+            else:
+                new = flags(pdf, last[keys], int(_as_us(pd.Series([last[ts]])).iloc[0]))
+            starts = _as_us(pdf[ts])[new]
+            if len(starts):
+                inner = int(starts.iloc[-1])
+            last = pdf.iloc[-1]
+        if first is None:
+            return
+        row = {"_part": int(first["_part"])}
+        row.update({f"_first_{k}": first[k] for k in keys})
+        row.update({f"_last_{k}": last[k] for k in keys})
+        row["_first_ts"] = int(_as_us(pd.Series([first[ts]])).iloc[0])
+        row["_last_ts"] = int(_as_us(pd.Series([last[ts]])).iloc[0])
+        row["_inner_start"] = inner
+        yield pd.DataFrame([row])
+
+    summaries = sorted(
+        ranged.select("_part", *keys, ts).mapInPandas(summarise, T.StructType(summary_fields)).collect(),
+        key=lambda r: r["_part"],
     )
-    part_starts = flagged.groupBy("_part").agg(F.max("_start").alias("_part_start"))
-    carried_start = part_starts.select("_part", F.max("_part_start").over(before).alias("_carried_start"))
-    running = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        flagged.withColumn("_local_start", F.max("_start").over(running))
-        .join(F.broadcast(carried_start), "_part", "left")
-        .withColumn(name, F.coalesce(F.col("_local_start"), F.col("_carried_start"))["_ts"])
-        .drop("_part", "_start", "_local_start", "_carried_start")
+    carried: dict[int, tuple] = {}
+    prev_last, prev_start = None, None
+    for r in summaries:
+        carried[r["_part"]] = (prev_last, prev_start)
+        first_keys = tuple(r[f"_first_{k}"] for k in keys)
+        opens = prev_last is None or prev_last[0] != first_keys or r["_first_ts"] - prev_last[1] >= gap_us
+        if r["_inner_start"] is not None:
+            prev_start = r["_inner_start"]
+        elif opens:
+            prev_start = r["_first_ts"]
+        prev_last = (tuple(r[f"_last_{k}"] for k in keys), r["_last_ts"])
+
+    out_schema = T.StructType(
+        [f for f in ranged.schema.fields if f.name != "_part"] + [T.StructField(name, T.TimestampNTZType(), True)]
     )
+    columns = [f.name for f in out_schema.fields]
+
+    def label(batches):
+        prev_keys, prev_ts, start = None, None, None
+        started = False
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if not started:
+                last, open_start = carried.get(int(pdf["_part"].iloc[0]), (None, None))
+                if last is not None:
+                    prev_keys, prev_ts = pd.Series(dict(zip(keys, last[0]))), last[1]
+                start = open_start
+                started = True
+            new = flags(pdf, prev_keys, prev_ts)
+            stamps = _as_us(pdf[ts])
+            starts = stamps.where(new).ffill()
+            if start is not None:
+                starts = starts.fillna(start)
+            start = int(starts.iloc[-1])
+            prev_keys, prev_ts = pdf[keys].iloc[-1], int(stamps.iloc[-1])
+            yield pdf.assign(**{name: pd.to_datetime(starts.astype("int64"), unit="us")})[columns]
+
+    return ranged.mapInPandas(label, out_schema)
 
 
 def with_prior_count_and_last(
