@@ -43,17 +43,24 @@ def latency_rollup_hourly(logs: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_latencies(logs: DataFrame) -> DataFrame:
-    """Timed rows with ``rank`` (1-based, ascending latency within the model) and the model's ``timed``."""
-    timed = logs.where(F.col("latency_ms").isNotNull()).select("id", "model", "latency_ms")
-    order = [F.col("model").asc_nulls_first(), F.col("latency_ms").asc(), F.col("id").asc()]
+def _ranked_latencies(logs: DataFrame, groups: list[str] | None = None) -> DataFrame:
+    """Timed rows with ``rank`` (1-based, ascending latency within the group) and the group's ``timed``.
+
+    ``groups`` are the grouping columns (the stored model by default); nulls form their own group.
+    """
+    groups = groups or ["model"]
+    timed = logs.where(F.col("latency_ms").isNotNull()).select("id", *groups, "latency_ms")
+    order = [F.col(g).asc_nulls_first() for g in groups] + [F.col("latency_ms").asc(), F.col("id").asc()]
     positioned = with_positions(timed, order, "_pos")
-    per_model = positioned.groupBy(F.col("model").alias("_model")).agg(
+    per_group = positioned.groupBy(*[F.col(g).alias(f"_g_{g}") for g in groups]).agg(
         F.count(F.lit(1)).alias("timed"), F.min("_pos").alias("_first")
     )
-    return positioned.join(per_model, F.col("model").eqNullSafe(F.col("_model"))).select(
+    same = F.lit(True)
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    return positioned.join(per_group, same).select(
         "id",
-        "model",
+        *groups,
         "latency_ms",
         "timed",
         (F.col("_pos") - F.col("_first") + F.lit(1)).alias("rank"),
@@ -95,6 +102,25 @@ def latency_outliers(logs: DataFrame, factor: float = 10.0) -> DataFrame:
     return joined.withColumn("kind", kind).where(F.col("kind").isNotNull())
 
 
+def latency_daily_by_provider(logs: DataFrame) -> DataFrame:
+    """Per UTC day and stored provider label: calls, timed calls, mean and exact nearest-rank
+    p50/p95 latency, the provider-level view of the latency chart. Rows without a creation time
+    are left out."""
+    dated = logs.where(F.col("created_at").isNotNull()).withColumn("day", F.to_date("created_at"))
+    volume = dated.groupBy("day", "provider").agg(
+        F.count(F.lit(1)).alias("calls"), F.count("latency_ms").alias("timed"), F.avg("latency_ms").alias("avg_ms")
+    )
+    ranked = _ranked_latencies(dated, ["day", "provider"])
+    picks = ranked.where(F.col("rank").isin(_nearest_rank(50), _nearest_rank(95))).groupBy("day", "provider").agg(
+        F.max(F.when(F.col("rank") == _nearest_rank(50), F.col("latency_ms"))).alias("p50"),
+        F.max(F.when(F.col("rank") == _nearest_rank(95), F.col("latency_ms"))).alias("p95"),
+    )
+    same = volume["day"].eqNullSafe(picks["day"]) & volume["provider"].eqNullSafe(picks["provider"])
+    return volume.join(picks, same, "left").select(
+        volume["day"], volume["provider"], "calls", "timed", "avg_ms", "p50", "p95"
+    )
+
+
 def latency_percentiles_approx(logs: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per UTC hour and stored model: exact timed count and sketch estimates of p50, p95, p99.
 
@@ -252,3 +278,24 @@ FROM request_logs
 WHERE model IS NOT NULL AND prompt IS NOT NULL AND latency_ms IS NOT NULL
 GROUP BY model
 """
+
+DAILY_PROVIDER_LATENCY_SQL = """
+WITH dated AS (
+  SELECT CAST(created_at AS DATE) AS day, provider, latency_ms, id FROM request_logs WHERE created_at IS NOT NULL
+), ranked AS (
+  SELECT day, provider, latency_ms,
+         row_number() OVER (PARTITION BY day, provider ORDER BY latency_ms, id) AS rk,
+         count(*) OVER (PARTITION BY day, provider) AS n
+  FROM dated WHERE latency_ms IS NOT NULL
+), picks AS (
+  SELECT day, provider,
+         max(CASE WHEN rk = (50 * n + 99) // 100 THEN latency_ms END) AS p50,
+         max(CASE WHEN rk = (95 * n + 99) // 100 THEN latency_ms END) AS p95
+  FROM ranked GROUP BY day, provider
+), volume AS (
+  SELECT day, provider, count(*) AS calls, count(latency_ms) AS timed, avg(latency_ms) AS avg_ms
+  FROM dated GROUP BY day, provider
+)
+SELECT v.day, v.provider, v.calls, v.timed, v.avg_ms, p.p50, p.p95
+FROM volume v LEFT JOIN picks p ON v.day = p.day AND v.provider IS NOT DISTINCT FROM p.provider
+"""

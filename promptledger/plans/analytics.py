@@ -157,3 +157,9 @@ def prompt_cache_savings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model, the calls and latency an exact prompt cache would have saved over the whole log."""
     prepare_session(spark)
     return similarity.prompt_cache_savings(tables.request_logs(spark, data_dir))
+
+
+def latency_daily_by_provider_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and provider label: calls, mean and exact p50/p95 latency."""
+    prepare_session(spark)
+    return latency.latency_daily_by_provider(tables.request_logs(spark, data_dir))
