@@ -121,11 +121,12 @@ def latency_daily_by_provider(logs: DataFrame) -> DataFrame:
     )
 
 
-def latency_percentiles_approx(logs: DataFrame, accuracy: int = 10000) -> DataFrame:
+def latency_percentiles_approx(logs: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per UTC hour and stored model: exact timed count and sketch estimates of p50, p95, p99.
 
     The quantile sketch is merged across tasks, so no group's values are ever gathered; its rank
-    error is about ``1 / accuracy`` of the group size.
+    error is at most about ``1 / accuracy`` of the group size (0.1% by default, a tenth of a
+    one-percent budget), and its memory per group grows with ``accuracy``.
     """
     quantiles = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
     return (
