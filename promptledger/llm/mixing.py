@@ -131,7 +131,7 @@ def mix_documents(documents: DataFrame, weights=repeating_weights, max_passes: i
         )
     )
     text = F.when(F.col("mix_cut"), first_words(F.col("text"), F.col("mix_words"))).otherwise(F.col("text"))
-    joined = documents.join(plan, documents["doc_id"] == plan["mix_doc"]).withColumn("text", text)
+    joined = documents.join(plan, documents["doc_id"].eqNullSafe(plan["mix_doc"])).withColumn("text", text)
     return joined.orderBy("mix_finish", "doc_id").select(*documents.columns)
 
 

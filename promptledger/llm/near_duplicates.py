@@ -196,7 +196,7 @@ def near_duplicate_groups(
 
     Returns one row per row of ``documents`` (``doc_id``, ``text``): ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest id of its group). A-Z count as a-z. Null, empty and blank texts are alone;
-    rows that share an id are in one group; other columns are ignored.
+    rows that share an id are in one group and rows without an id are alone; other columns are ignored.
 
     Equal sets are grouped by hash first and go on as one document. Documents that share a band of their
     signatures form clusters; a cluster is compared in blocks of bounded size, each pair of blocks a task, so
@@ -204,16 +204,15 @@ def near_duplicate_groups(
     bands once in a million times, and less often above.
     """
     signed = staged(signatures(documents, shingle_words), "signatures")
+    linked = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     one_per_set = staged(
-        signed.where("n_shingles > 0")
-        .groupBy("set_a", "set_b")
+        linked.groupBy("set_a", "set_b")
         .agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("one"))
         .select("set_a", "set_b", "one.*"),
         "distinct-sets",
     )
     same_set = (
-        signed.where("n_shingles > 0")
-        .select("set_a", "set_b", F.col("doc_id").alias("a"))
+        linked.select("set_a", "set_b", F.col("doc_id").alias("a"))
         .join(one_per_set.select("set_a", "set_b", F.col("doc_id").alias("b")), ["set_a", "set_b"])
         .select("a", "b")
     )
@@ -243,8 +242,16 @@ def near_duplicate_groups(
     )
 
 
+def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
+    """``documents`` without near duplicates: of each group the smallest id stays, and repeated rows once."""
+    groups = near_duplicate_groups(documents)
+    extra = groups.where("doc_id != component_id").select("doc_id").distinct()
+    single = documents.join(extra, "doc_id", "left_anti").withColumn("same_text", F.xxhash64("text"))
+    return single.dropDuplicates(["doc_id", "same_text"]).select(*documents.columns)
+
+
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents grouped by near duplicates on two-word shingles, and the one of each group to keep."""
     prepare(spark)
     groups = near_duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet"), shingle_words=2)
-    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

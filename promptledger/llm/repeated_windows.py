@@ -203,10 +203,12 @@ def repeated_ranges(documents: DataFrame, symbols: Symbols, compare: Callable, e
 
     A window repeats if its symbols also start in a document with a smaller ``doc_id`` or, with
     ``everywhere``, at any other place of the corpus. ``places`` is null where all ``count`` windows from
-    ``start`` repeat, and else lists those that do as 32-bit numbers. Rows without any have null.
+    ``start`` repeat, and else lists those that do as 32-bit numbers. Rows without any have null. A null
+    ``doc_id`` counts as smaller than all others.
     """
     rows = documents.withColumn("row_id", F.xxhash64("doc_id", "text"))
-    runs = staged(find_runs(rows.select("row_id", "doc_id", "text"), symbols), "runs")
+    numbered = rows.select("row_id", F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), "text")
+    runs = staged(find_runs(numbered, symbols), "runs")
     anchors = (
         runs.groupBy("anchor")
         .agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
@@ -225,7 +227,7 @@ def repeated_ranges(documents: DataFrame, symbols: Symbols, compare: Callable, e
         .groupBy(F.col("first.row_id").alias("row_id"))
         .agg(F.collect_list(F.struct("first.start", "first.count", "anchor", "content", "parts")).alias("wanted"))
     )
-    texts = rows.join(wanted, "row_id").dropDuplicates(["row_id"]).select("doc_id", "text", "wanted")
+    texts = numbered.join(wanted, "row_id").dropDuplicates(["row_id"]).select("doc_id", "text", "wanted")
     compared = compare_blocks(cut_blocks(texts, symbols), symbols, compare, everywhere)
     places = F.array_agg("repeated").alias("places")
     settled = blocks.select("anchor", "content", "n", F.col("first.doc_id").alias("first_doc")).join(

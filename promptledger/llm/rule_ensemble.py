@@ -122,6 +122,17 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def keep_good_documents(documents: DataFrame, labels: DataFrame, least: float = KEEP_SCORE) -> DataFrame:
+    """``documents`` without those that score below ``least``, all columns unchanged."""
+    ensemble = learn_quality(staged(text_statistics(documents, ["doc_id"]), "text-statistics"), labels)
+    others = [name for name in documents.columns if name != "text"]
+    renamed = documents.select("text", *[F.col(f"`{name}`").alias(f"kept_{i}") for i, name in enumerate(others)])
+    counted = text_statistics(renamed, renamed.columns)
+    scored = counted.select(*renamed.columns, *[m.alias(n) for n, m in measures().items()]).where(ensemble.score() >= least)
+    back = {name: F.col(f"kept_{i}").alias(name) for i, name in enumerate(others)} | {"text": F.col("text")}
+    return scored.select(*[back[name] for name in documents.columns])
+
+
 def quality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and prediction; a fixed fifth is held out from learning."""
     prepare(spark)

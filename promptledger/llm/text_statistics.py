@@ -112,7 +112,10 @@ def count_text(texts: Texts) -> list[np.ndarray]:
 
 
 def text_statistics(documents: DataFrame, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` and the counts of every whole ``text``; a null text counts as empty."""
+    """The columns ``keep`` and the counts of every whole ``text``; a null text counts as empty.
+
+    No kept column may have the name of a count; ``text`` itself may be kept.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +126,7 @@ def text_statistics(documents: DataFrame, keep: list[str]) -> DataFrame:
 
     kept = [f"`{k}` {documents.schema[k].dataType.simpleString()}" for k in keep]
     schema = ", ".join([*kept, *(f"{name} bigint" for name in STATISTICS)])
-    return documents.select(*keep, "text").mapInArrow(scan, schema)
+    return documents.select(*dict.fromkeys([*keep, "text"])).mapInArrow(scan, schema)
 
 
 def per(count: str, total: str) -> Column:
