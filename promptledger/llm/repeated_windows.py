@@ -205,6 +205,8 @@ def repeated_ranges(documents: DataFrame, symbols: Symbols, compare: Callable, e
     ``everywhere``, at any other place of the corpus. ``places`` is null where all ``count`` windows from
     ``start`` repeat, and else lists those that do as 32-bit numbers. Rows without any have null. A null
     ``doc_id`` counts as smaller than all others.
+
+    What is found about documents grows with them, so it always meets their texts by a merge join.
     """
     rows = documents.withColumn("row_id", F.xxhash64("doc_id", "text"))
     numbered = rows.select("row_id", F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), "text")
@@ -227,7 +229,7 @@ def repeated_ranges(documents: DataFrame, symbols: Symbols, compare: Callable, e
         .groupBy(F.col("first.row_id").alias("row_id"))
         .agg(F.collect_list(F.struct("first.start", "first.count", "anchor", "content", "parts")).alias("wanted"))
     )
-    texts = numbered.join(wanted, "row_id").dropDuplicates(["row_id"]).select("doc_id", "text", "wanted")
+    texts = numbered.join(wanted.hint("merge"), "row_id").dropDuplicates(["row_id"]).select("doc_id", "text", "wanted")
     compared = compare_blocks(cut_blocks(texts, symbols), symbols, compare, everywhere)
     places = F.array_agg("repeated").alias("places")
     settled = blocks.select("anchor", "content", "n", F.col("first.doc_id").alias("first_doc")).join(
@@ -241,7 +243,7 @@ def repeated_ranges(documents: DataFrame, symbols: Symbols, compare: Callable, e
         .groupBy("row_id")
         .agg(F.collect_set("mark").alias("repeated"))
     )
-    return rows.join(marks, "row_id", "left").drop("row_id")
+    return rows.join(marks.hint("merge"), "row_id", "left").drop("row_id")
 
 
 def covered_symbols(marks: list | None, count: int, length: int) -> np.ndarray:
