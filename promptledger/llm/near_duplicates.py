@@ -235,7 +235,7 @@ def near_duplicate_groups(
         .select("doc_id", "block", F.struct("cluster", F.least("block", "other"), F.greatest("block", "other")).alias("pair"))
         .select("doc_id", "block", F.to_json("pair").alias("task"))
     )
-    links = confirmed_links(documents.select("doc_id", "text").join(placed, "doc_id"), shingle_words, percent)
+    links = confirmed_links(documents.select("doc_id", "text").join(placed.hint("merge"), "doc_id"), shingle_words, percent)
     groups = connected_components(links.union(same_set))
     return signed.join(groups, signed["doc_id"] == groups["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
