@@ -217,6 +217,8 @@ def repeated_ranges(documents: DataFrame, symbols: Symbols, compare: Callable, e
         .where("n > 1")
         .select("anchor", (F.col("low") < F.col("high")).alias("mixed"))
     )
+    # Written first: only a join of two plain exchanges can split the runs of a very common passage.
+    anchors = staged(anchors, "anchors")
     shared = staged(runs.join(anchors, "anchor"), "shared-runs")
     first = F.min(F.struct("doc_id", "row_id", "start", "count")).alias("first")
     blocks = staged(
@@ -236,6 +238,7 @@ def repeated_ranges(documents: DataFrame, symbols: Symbols, compare: Callable, e
         compared.groupBy("anchor", "content").agg(places), ["anchor", "content"], "left"
     )
     whole = F.col("n") > 1 if everywhere else F.col("first_doc") < F.col("doc_id")
+    settled = staged(settled, "settled-blocks")
     marks = (
         shared.join(settled, ["anchor", "content"])
         .where(whole | F.col("places").isNotNull())
