@@ -103,8 +103,12 @@ def remove_repeated_passages(documents: DataFrame, length: int = PASSAGE_WORDS)
     Returns ``documents`` with ``text`` less the words that a repeated passage covers (each with the white
     space after it), ``n_words`` before and ``n_removed``. Passages are judged on the input texts, and
     repeats within one document stay. Texts without words and null texts are returned as they are; rows that
-    share an id count as one document; no documents give none.
+    share an id count as one document; no documents give none. Columns named ``n_words`` or ``n_removed`` are
+    replaced.
     """
+    others = [f for f in documents.schema.fields if f.name not in ("doc_id", "text", "n_words", "n_removed")]
+    kept_as = {f.name: f"kept_{i}" for i, f in enumerate(others)}
+    documents = documents.select("doc_id", "text", *[F.col(f"`{name}`").alias(new) for name, new in kept_as.items()])
     symbols = Symbols(word_codes, 8, length, min(ANCHOR_WORDS, length))
     marked = repeated_ranges(documents, symbols, repeats_of_earlier(length), everywhere=False)
 
@@ -133,10 +137,10 @@ def remove_repeated_passages(documents: DataFrame, length: int = PASSAGE_WORDS)
             new = [pa.array(texts_out, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())]
             yield pa.RecordBatch.from_arrays([*columns, *new], [*names, "text", "n_words", "n_removed"])
 
-    kept = [f for f in documents.schema.fields if f.name not in ("text", "n_words", "n_removed")]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    marked = marked.select(*[f.name for f in kept], "text", "repeated")
-    return marked.mapInArrow(clean, f"{schema}, text string, n_words bigint, n_removed bigint")
+    schema = ", ".join(["doc_id bigint", *(f"{kept_as[f.name]} {f.dataType.simpleString()}" for f in others)])
+    cleaned = marked.mapInArrow(clean, f"{schema}, text string, n_words bigint, n_removed bigint")
+    back = [F.col(new).alias(name) for name, new in kept_as.items()]
+    return cleaned.select("doc_id", "text", *back, "n_words", "n_removed")
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
