@@ -220,11 +220,17 @@ def test_fingerprints_of_edited_texts(documents, rows):
         expected.append((doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest()))
     assert Counter((r.doc_id, r.n_chars, r.edited_sha256) for r in found) == Counter(expected)
     assert all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in found)
-    # Some texts are followed by a copy of themselves, which is nearer than the half-replaced text.
-    words = {doc_id: set(text.split()) for doc_id, text in order}
-    follower = {doc_id: order[(k + 1) % len(order)][0] for k, (doc_id, _) in enumerate(order)}
-    unlike = [r for r in found if r.n_chars > 400 and len(words[r.doc_id] & words[follower[r.doc_id]]) < 20]
-    assert unlike and all(r.near_edited > r.near_next for r in unlike)
+
+
+def test_half_replaced_texts_are_nearer_than_others():
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=rng.randint(500, 5000))) for _ in range(60)]
+    marks = [phrase_fingerprints.fingerprint(t) for t in texts]
+    for k, text in enumerate(texts[:-1]):
+        edited = phrase_fingerprints.fingerprint(phrase_fingerprints.splice(text, texts[k + 1]))
+        near = phrase_fingerprints.likeness(marks[k], edited)
+        assert near > phrase_fingerprints.likeness(marks[k], marks[k + 1])
+        assert phrase_fingerprints.likeness(marks[k], phrase_fingerprints.fingerprint(text)) == 1
 
 
 def test_phrases_rebuild_the_text():
