@@ -30,7 +30,8 @@ WHITE_SPACE_CLASS = r"\p{IsWhite_Space}"
 
 
 def _strip(col: Column, char_class: str) -> Column:
-    return F.regexp_replace(col, f"^{char_class}+|{char_class}+\\z", "")
+    # A run of blanks inside the text is entered only at its start, so long runs take linear time.
+    return F.regexp_replace(col, f"^{char_class}++|(?<!{char_class}){char_class}++\\z", "")
 
 
 def python_strip(col: Column) -> Column:
