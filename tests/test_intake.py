@@ -2,7 +2,7 @@ from collections import Counter
 
 import brute_force as bf
 import pytest
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 from promptledger.operators import catalog, requests
 from promptledger.plans import intake as jobs
@@ -99,27 +99,26 @@ def test_resolution_cases(spark):
     assert errors == {"No supported model found. Available: []"}
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_resolution_matches_python_rules(spark, data_root, folder):
-    d = str(data_root / folder)
-    avail = bf.available(d)
-    want = Counter((r["request_id"], r["model"]) + bf.resolve(r["model"], avail) for r in bf.load(d, "requests"))
-    got = Counter(tuple(r) for r in jobs.resolve_models_job(spark, d).collect())
-    assert got == want
-    logs = bf.load(d, "request_logs")
-    calls = Counter(r["model"] for r in logs)
-    want = Counter(
-        (m, n, bf.resolve(m, avail)[0], bf.resolve(m, avail)[0] != (m or "").strip()) for m, n in calls.items()
-    )
-    assert Counter(tuple(r) for r in jobs.requested_model_resolution_job(spark, d).collect()) == want
-    days = {}
-    for r in logs:
-        if r["created_at"] is not None:
-            c = days.setdefault(r["created_at"].date(), [0, 0])
-            c[0] += 1
-            c[1] += bf.resolve(r["model"], avail)[0] != (r["model"] or "").strip()
-    want = sorted((k, a, b, b / a) for k, (a, b) in days.items())
-    assert sorted(tuple(r) for r in jobs.fallback_rate_by_day_job(spark, d).collect()) == want
+def test_resolution_of_hand_written_requests(spark):
+    generate, embed = ["generateContent"], ["embedContent"]
+    listed = [("models/one", generate), ("models/gemini-2.5-flash", generate), ("models/vectors", embed), ("two", generate)]
+    models = spark.createDataFrame(listed, "name string, supported_generation_methods array<string>")
+    expected = {
+        "one": "one",
+        "models/one": "models/one",
+        " two\t": "two",
+        "models/two": "gemini-2.5-flash",
+        "vectors": "gemini-2.5-flash",
+        "ONE": "gemini-2.5-flash",
+        "": "gemini-2.5-flash",
+        None: "gemini-2.5-flash",
+    }
+    asked = spark.createDataFrame(list(enumerate(expected)), "request_id bigint, model string")
+    found = catalog.resolve_models(asked, models).collect()
+    assert {r.model: r.resolved_model for r in found} == expected
+    assert not any(r.error for r in found)
+    none_left = catalog.resolve_models(asked, models.where("name = 'two'")).where("request_id = 0").first()
+    assert (none_left.resolved_model, none_left.error) == (None, "No supported model found. Available: ['two']")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

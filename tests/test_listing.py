@@ -1,7 +1,7 @@
 from datetime import datetime
 
 import pytest
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 
 from promptledger.operators import listing
 from promptledger.plans import listing as jobs

@@ -1,7 +1,7 @@
 from datetime import datetime
 
 import pytest
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 from promptledger.operators import report
 from promptledger.plans import reporting as jobs
@@ -78,7 +78,7 @@ def test_history_order_matches_reference(spark, mid_dir):
     df = jobs.history_report_job(spark, mid_dir)
     assert_same_rows(df, mid_dir, report.HISTORY_TABLE_SQL)
     ids = [r.id for r in df.collect()]
-    from conftest import duck
+    from comparing import duck
 
     assert ids == [r[0] for r in duck(mid_dir, report.HISTORY_TABLE_SQL)]
 
