@@ -18,6 +18,8 @@ prompt of each component along the links until nothing changes, with each round
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,10 +73,15 @@ def with_shingles(df: DataFrame, norm_col: str = "norm") -> DataFrame:
     return worded.withColumn("shingles", shingles(F.col("_words"))).drop("_words").withColumn("n", F.size("shingles"))
 
 
+def _ratio(threshold: float) -> tuple[int, int]:
+    """The threshold as written, as a whole-number fraction."""
+    return Fraction(str(threshold)).as_integer_ratio()
+
+
 def _min_overlap(n: Column, threshold: float) -> Column:
-    """ceil(threshold * n) in exact arithmetic for thresholds given in hundredths."""
-    hundredths = int(round(threshold * 100))
-    return ((n * F.lit(hundredths) + F.lit(99)) / F.lit(100)).cast("bigint")
+    """ceil(threshold * n) in whole numbers."""
+    part, whole = _ratio(threshold)
+    return ((n * F.lit(part) + F.lit(whole - 1)) / F.lit(whole)).cast("bigint")
 
 
 def _prefixes(sets: DataFrame, frequency: DataFrame, threshold: float) -> DataFrame:
@@ -89,8 +96,8 @@ def _prefixes(sets: DataFrame, frequency: DataFrame, threshold: float) -> DataFr
 
 
 def _size_compatible(n_a: Column, n_b: Column, threshold: float) -> Column:
-    hundredths = int(round(threshold * 100))
-    return (n_a * F.lit(hundredths) <= n_b * F.lit(100)) & (n_b * F.lit(hundredths) <= n_a * F.lit(100))
+    part, whole = _ratio(threshold)
+    return (n_a * F.lit(part) <= n_b * F.lit(whole)) & (n_b * F.lit(part) <= n_a * F.lit(whole))
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -147,12 +154,13 @@ def near_duplicate_prompts(logs: DataFrame, threshold: float = DEFAULT_THRESHOLD
     return similar_pairs(written_once(shingle_sets(logs)), threshold).select("prompt_a", "prompt_b", "similarity")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node of its component) for every node of ``edges``.
 
     ``edges`` has columns ``a`` and ``b``. Each round every node takes the smallest label among
-    itself and its neighbours; the labels are checkpointed each round so lineage stays short, and
-    the loop ends when a round changes nothing.
+    itself and its neighbours, and then the label that its label has, so labels travel twice as far
+    each round. The labels are checkpointed each round so lineage stays short, and the loop ends when a
+    round changes nothing.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -160,19 +168,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     both = both.checkpoint(eager=True)
     labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component"))
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.select(F.col("node").alias("b"), F.col("component").alias("offer")), "b").groupBy(
             F.col("a").alias("node")
         ).agg(F.min("offer").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
-            (F.col("offer") < F.col("component")).alias("_changed"),
+        nearer = labels.join(offered, "node").select(
+            "node", F.col("component").alias("before"), F.least("component", "offer").alias("label")
         ).checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+        further = nearer.select(F.col("node").alias("label"), F.col("label").alias("component"))
+        updated = nearer.join(further, "label").select("node", "component", "before").checkpoint(eager=True)
+        labels = updated.select("node", "component")
+        if updated.where("component < before").isEmpty():
             return labels
-    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
 
 def prompt_duplicate_clusters(logs: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
