@@ -1,9 +1,8 @@
 """Removal of long byte strings that occur more than once, by enhanced suffix arrays.
 
-Texts that share content meet in one task. There the suffixes are sorted, and a scan of their common prefixes
-gives the intervals of suffixes that agree for the whole minimum length: the occurrences of one repeated
-string, all of them and not just neighbours. A string is maximal to the left if the bytes before its
-occurrences differ; others only continue the repeat that begins before them.
+Texts that share content meet in one task. There the suffixes are sorted to the depth of the minimum length, and a
+scan of neighbours with a common prefix that long gives the intervals of suffixes that agree: the occurrences of one
+repeated string, all of them and not just neighbours.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ def suffix_intervals(blocks: list, length: int) -> tuple[np.ndarray, np.ndarray]
     firsts = np.cumsum(counts) - counts
     data = np.concatenate([*blocks, np.zeros(1, np.uint8)])
     places = np.concatenate([np.arange(f, f + n - length + 1) for f, n in zip(firsts, counts)])
-    # One more than each byte would overflow; a closing 0xFF keeps trailing zero bytes significant.
+    # A closing 0xFF keeps trailing zero bytes significant in comparisons.
     keys = np.full((len(places), length + 1), 0xFF, np.uint8)
     keys[:, :length] = as_strided(data, (len(data) - length + 1, length), (1, 1))[places]
     keys = keys.view(f"S{length + 1}").ravel()
