@@ -247,24 +247,25 @@ def with_prior_count_and_last(
     ``order`` names the columns of a total order, each ascending with nulls first (the order in
     which Spark also compares structs of them). As in :func:`with_prior_max`, each checkpointed
     range partition computes its running count and latest value in place, starting from the
-    totals of all earlier partitions; only the ``keep`` columns are passed through.
+    totals of all earlier partitions; only the ``keep`` columns are passed through. Values travel as
+    text, since pandas would round whole numbers beside missing ones.
     """
-    ranged = range_partitioned(df, [F.col(c).asc_nulls_first() for c in order])
+    value_type = df.schema[value].dataType
+    ranged = range_partitioned(df.withColumn("_value", F.col(value).cast("string")), [F.col(c).asc_nulls_first() for c in order])
     flagged = F.col(flag)
     counts = {r["_part"]: r["_n"] for r in ranged.groupBy("_part").agg(F.count_if(flagged).alias("_n")).collect()}
     lasts = {
         r["_part"]: r["_v"]
         for r in ranged.where(flagged)
         .groupBy("_part")
-        .agg(F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("_v"))
+        .agg(F.max_by(F.col("_value"), F.struct(*[F.col(c) for c in order])).alias("_v"))
         .collect()
     }
     carried_n = _carry_forward(counts, lambda a, b: a + b)
-    carried_v = _carry_forward(lasts, lambda a, b: b)
-    value_type = ranged.schema[value].dataType
+    carried_v = _carry_forward({part: lasts.get(part) for part in counts}, lambda a, b: b)
     out_schema = T.StructType(
         [ranged.schema[c] for c in keep]
-        + [T.StructField(count_name, T.LongType(), True), T.StructField(last_name, value_type, True)]
+        + [T.StructField(count_name, T.LongType(), True), T.StructField(last_name, T.StringType(), True)]
     )
     columns = [f.name for f in out_schema.fields]
 
@@ -281,12 +282,12 @@ def with_prior_count_and_last(
                 started = True
             hits = pdf[flag].astype(bool)
             before = hits.astype("int64").cumsum().shift(1, fill_value=0) + count
-            seen = pdf[value].where(hits).ffill().shift(1)
+            seen = pdf["_value"].where(hits).ffill().shift(1)
             if last is not None:
                 seen = seen.fillna(last)
             if hits.any():
-                last = pdf[value][hits].iloc[-1]
+                last = pdf["_value"][hits].iloc[-1]
             count += int(hits.sum())
             yield pdf.assign(**{count_name: before.astype("int64"), last_name: seen})[columns]
 
-    return ranged.mapInPandas(run, out_schema)
+    return ranged.mapInPandas(run, out_schema).withColumn(last_name, F.col(last_name).cast(value_type))
