@@ -65,8 +65,8 @@ def normalize_timestamps(lines: DataFrame) -> DataFrame:
     """For each exported line that is a JSON object: its ``created_at`` text and that text as UTC."""
     require_utc(lines.sparkSession)
     doc = json_fields.parse(F.col("line"))
-    parsed = lines.select("export_file", "line_no", "line", doc.alias("doc")).where(
-        json_fields.is_object(F.col("doc")) & json_fields.ends_cleanly(F.col("line"), F.col("doc"))
+    parsed = lines.select("export_file", "line_no", doc.alias("doc")).where(
+        json_fields.is_object(F.col("doc"))
     )
     text = json_fields.string_field(F.col("doc"), "created_at")
     return parsed.select(

@@ -3,7 +3,7 @@
 A request body is valid when it is a JSON object whose ``provider``, ``model`` and ``prompt`` keys
 are all present and all JSON strings (empty allowed); other keys are ignored. Rejects carry the
 first reason that applies, in this order: ``not_json``, ``not_object``, ``duplicate_key``,
-``missing_field``, ``not_string``. Validation is one projection of JVM-side variant functions.
+``missing_field``, ``not_string``. Validation uses JVM-side variant functions only.
 
 Redelivered requests are collapsed by a grouping whose aggregate is the minimum of
 (time, provider, model, prompt); that aggregate is computed partially in every task, so a request
@@ -22,49 +22,35 @@ REQUEST_FIELDS = ["provider", "model", "prompt"]
 REJECT_REASONS = ["not_json", "not_object", "duplicate_key", "missing_field", "not_string"]
 
 
-def body_reason(body: Column) -> Column:
-    """The first rejection reason of a JSON request body, or null when it is valid."""
-    doc = json_fields.parse(body)
-    present = [json_fields.value_type(doc, f).isNotNull() for f in REQUEST_FIELDS]
-    strings = [json_fields.value_type(doc, f) == F.lit("STRING") for f in REQUEST_FIELDS]
-    all_present = present[0] & present[1] & present[2]
-    all_strings = strings[0] & strings[1] & strings[2]
-    return (
-        F.when(body.isNull() | (body == F.lit("")), F.lit("not_json"))
-        .when(doc.isNull() & json_fields.has_duplicate_top_level_key(body), F.lit("duplicate_key"))
-        .when(doc.isNull(), F.lit("not_json"))
-        .when(~json_fields.ends_cleanly(body, doc), F.lit("not_json"))
-        .when(~json_fields.is_object(doc), F.lit("not_object"))
-        .when(~all_present, F.lit("missing_field"))
-        .when(~all_strings, F.lit("not_string"))
+def with_reasons(raw: DataFrame, body_col: str = "body") -> DataFrame:
+    """``raw`` with its parsed body ``_doc`` and ``reason``: why the body is rejected, or null when it is valid."""
+    parsed = raw.withColumn("_doc", json_fields.parse(F.col(body_col)))
+    kinds = F.array(*[json_fields.value_type(F.col("_doc"), f) for f in REQUEST_FIELDS])
+    reason = (
+        F.when(F.col("_doc").isNull(), F.lit("not_json"))
+        .when(~json_fields.is_object(F.col("_doc")), F.lit("not_object"))
+        .when(json_fields.has_duplicate_top_level_key(F.col(body_col)), F.lit("duplicate_key"))
+        .when(F.exists("_kinds", lambda kind: kind.isNull()), F.lit("missing_field"))
+        .when(F.exists("_kinds", lambda kind: kind != F.lit("STRING")), F.lit("not_string"))
     )
+    return parsed.withColumn("_kinds", kinds).withColumn("reason", reason).drop("_kinds")
 
 
 def parse_requests(raw: DataFrame, body_col: str = "body", time_col: str = "received_at") -> DataFrame:
     """One row per raw body: ``valid``, the three decoded strings when valid, else the ``reason``."""
-    doc = json_fields.parse(F.col(body_col))
-    reason = body_reason(F.col(body_col))
-    staged = raw.select(
-        "request_id", F.col(time_col).alias("received_at"), reason.alias("reason"), doc.alias("_doc")
-    )
     valid = F.col("reason").isNull()
-    return staged.select(
+    return with_reasons(raw, body_col).select(
         "request_id",
-        "received_at",
+        F.col(time_col).alias("received_at"),
         valid.alias("valid"),
         *[F.when(valid, json_fields.string_field(F.col("_doc"), f)).alias(f) for f in REQUEST_FIELDS],
         "reason",
     )
 
 
-def rejects_of(parsed: DataFrame, raw: DataFrame | None = None) -> DataFrame:
-    """Invalid rows of :func:`parse_requests` with their reason (and body, when ``raw`` is given)."""
-    rejects = parsed.where(~F.col("valid")).select("request_id", "received_at", "reason")
-    if raw is None:
-        return rejects
-    return raw.select(
-        "request_id", "received_at", "body", body_reason(F.col("body")).alias("reason")
-    ).where(F.col("reason").isNotNull())
+def rejected_bodies(raw: DataFrame) -> DataFrame:
+    """The invalid rows of ``raw`` with their body and reason, as kept in quarantine."""
+    return with_reasons(raw).where(F.col("reason").isNotNull()).select("request_id", "received_at", "body", "reason")
 
 
 def reject_reason_counts(parsed: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ a fresh folder under the cluster's shared checkpoint folder. They return what th
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from promptledger.operators import catalog
 from promptledger.operators import requests as req
@@ -17,15 +16,11 @@ from promptledger.sources import tables
 
 
 def parse_requests_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate raw bodies; valid rows go to ``<out>/requests``, rejects to ``<out>/rejects``."""
+    """Validate raw bodies in one pass; valid rows go to ``<out>/valid=true``, rejects to ``<out>/valid=false``."""
     prepare_session(spark)
     out = out_dir or scratch_path(spark, "parsed-requests")
-    raw = tables.raw_requests(spark, data_dir)
-    parsed = req.parse_requests(raw)
-    parsed.where(F.col("valid")).write.mode("overwrite").parquet(f"{out}/requests")
-    parsed.where(~F.col("valid")).write.mode("overwrite").parquet(f"{out}/rejects")
-    reader = spark.read.schema(PARSED_REQUESTS_SCHEMA)
-    return reader.parquet(f"{out}/requests").unionByName(reader.parquet(f"{out}/rejects"))
+    req.parse_requests(tables.raw_requests(spark, data_dir)).write.mode("overwrite").partitionBy("valid").parquet(out)
+    return spark.read.schema(PARSED_REQUESTS_SCHEMA).parquet(out).select(PARSED_REQUESTS_SCHEMA.names)
 
 
 def ingest_raw_requests_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,9 +31,8 @@ def ingest_raw_requests_job(spark: SparkSession, data_dir: str, out_dir: str | N
     prepare_session(spark)
     out = out_dir or scratch_path(spark, "ingested-requests")
     raw = tables.raw_requests(spark, data_dir)
-    parsed = req.parse_requests(raw)
-    req.rejects_of(parsed, raw).write.mode("overwrite").parquet(f"{out}/rejects")
-    req.valid_requests(parsed).write.mode("overwrite").parquet(f"{out}/requests")
+    req.rejected_bodies(raw).write.mode("overwrite").parquet(f"{out}/rejects")
+    req.valid_requests(req.parse_requests(raw)).write.mode("overwrite").parquet(f"{out}/requests")
     return spark.read.schema(REQUESTS_SCHEMA).parquet(f"{out}/requests")
 
 

@@ -51,9 +51,8 @@ def read_exported(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _parsed(lines: DataFrame, line_col: str) -> DataFrame:
-    doc = json_fields.parse(F.col(line_col))
-    return lines.withColumn("_doc", doc).withColumn(
-        "_ok", json_fields.is_object(F.col("_doc")) & json_fields.ends_cleanly(F.col(line_col), F.col("_doc"))
+    return lines.withColumn("_doc", json_fields.parse(F.col(line_col))).withColumn(
+        "_ok", json_fields.is_object(F.col("_doc"))
     )
 
 
@@ -62,9 +61,12 @@ def read_logs_json(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     A missing key, a JSON null or a value of the wrong JSON type gives null.
     """
-    parsed = _parsed(lines, line_col).where(F.col("_ok"))
-    doc = F.col("_doc")
     keep = [c for c in lines.columns if c != line_col]
+    return _log_rows(_parsed(lines, line_col).where(F.col("_ok")), keep)
+
+
+def _log_rows(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    doc = F.col("_doc")
     return parsed.select(
         *keep,
         json_fields.integer_field(doc, "id").alias("id"),
@@ -83,6 +85,13 @@ def unreadable_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return _parsed(lines, line_col).where(~F.col("_ok")).drop("_doc", "_ok")
 
 
-def read_logs_json_files(spark: SparkSession, path: str) -> DataFrame:
-    """Typed log rows from an export folder of JSON Lines files."""
-    return read_logs_json(spark.read.text(path).withColumnRenamed("value", "line"))
+def read_logs_json_files(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
+    """Typed log rows from saved listings: JSON Lines, or lines that each hold an array of log rows.
+
+    With ``whole_files`` each file is one JSON text, so an array may be spread over many lines; a task then holds
+    one file in memory. What is neither an object nor an array of objects is dropped.
+    """
+    lines = spark.read.text(path, wholetext=whole_files).select(json_fields.parse(F.col("value")).alias("_doc"))
+    listed = F.coalesce(F.try_variant_get("_doc", "$", "array<variant>"), F.array("_doc"))
+    rows = lines.select(F.explode(listed).alias("_doc"))
+    return _log_rows(rows.where(json_fields.is_object(F.col("_doc"))), [])
