@@ -1,8 +1,7 @@
 """The call log store: Parquet partitioned by ``log_date`` and ``batch_id``.
 
-Each append is one write batch under a batch id. Writes use dynamic partition overwrite, so
-appending a batch id again replaces exactly that batch's partitions and leaves every other batch
-alone; without it, an overwrite would erase the whole log. A store that does not exist yet reads
+Each append is one write batch under a batch id. Appending a batch id again replaces exactly that
+batch (dynamic partition overwrite) and leaves every other batch alone. A store that does not exist yet reads
 as an empty table with the full schema. Readers always pass the schema; nothing is inferred.
 """
 
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptledger.schemas import LOG_COLUMNS, REQUEST_LOGS_SCHEMA, STORE_SCHEMA
+from promptledger.schemas import LOG_COLUMNS, REQUEST_LOGS_SCHEMA, STORE_DATA_SCHEMA, STORE_SCHEMA
 
 PARTITION_COLUMNS = ["log_date", "batch_id"]
 STORE_COLUMNS = LOG_COLUMNS + ["request_id"] + PARTITION_COLUMNS
@@ -57,34 +56,43 @@ def append_logs(records: DataFrame, path: str, batch_id: str) -> DataFrame:
     """Append ``records`` to the store under ``batch_id`` and return the store as now stored.
 
     The store is created when absent. A new batch id is appended; appending a batch id that is
-    already stored overwrites that batch's partitions only (dynamic partition overwrite).
+    already stored replaces that batch on all of its days, also those that ``records`` has no row for.
     Rows are range-partitioned on (log_date, created_at) before the write, so each task writes a
     contiguous stretch of days and a busy day is split across tasks instead of landing in one.
     """
     spark = records.sparkSession
     writer = as_store_rows(records, batch_id).repartitionByRange("log_date", "created_at").write
-    if batch_present(spark, path, batch_id):
+    earlier = batch_files(spark, path, batch_id)
+    if earlier:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.mode("append")
     writer.partitionBy(*PARTITION_COLUMNS).parquet(path)
+    if earlier:
+        _empty_days(spark, {day for day, _ in earlier & batch_files(spark, path, batch_id)})
     return read_store(spark, path)
 
 
-def batch_present(spark: SparkSession, path: str, batch_id: str) -> bool:
-    """Whether any partition of ``batch_id`` exists in the store (a glob over its folders)."""
+def batch_files(spark: SparkSession, path: str, batch_id: str) -> set[tuple[str, str]]:
+    """(day folder, file) of every file that holds rows of ``batch_id``, from the store's folder names."""
     jvm = spark.sparkContext._jvm
     escaped = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(batch_id)
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/log_date=*/batch_id={escaped}")
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/log_date=*/batch_id={escaped}/part-*")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern)
-    return found is not None and len(found) > 0
+    found = fs.globStatus(pattern) or []
+    return {(f.getPath().getParent().toString(), f.getPath().toString()) for f in found if f.getLen() > 0}
 
 
-def max_stored_id(spark: SparkSession, path: str, excluding_batch: str | None = None) -> int:
-    """Highest id in the store (0 when empty), optionally ignoring one batch that is being replaced."""
-    stored = read_store(spark, path)
-    if excluding_batch is not None:
-        stored = stored.where(~F.col("batch_id").eqNullSafe(F.lit(excluding_batch)))
-    value = stored.agg(F.max("id")).first()[0]
+def _empty_days(spark: SparkSession, days: set[str]) -> None:
+    """Overwrite a batch's rows of days that its replacement does not have; a dynamic overwrite leaves those."""
+    nothing = spark.createDataFrame([], STORE_DATA_SCHEMA).coalesce(1)
+    for day in sorted(days):
+        if spark.read.schema(STORE_DATA_SCHEMA).parquet(day).isEmpty():
+            continue
+        nothing.write.mode("overwrite").parquet(day)
+
+
+def max_stored_id(spark: SparkSession, path: str) -> int:
+    """Highest id in the store (0 when empty)."""
+    value = read_store(spark, path).agg(F.max("id")).first()[0]
     return int(value) if value is not None else 0
