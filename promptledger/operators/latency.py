@@ -89,6 +89,31 @@ def model_medians(logs: DataFrame) -> DataFrame:
     return ranked.where(F.col("rank") == _nearest_rank(50)).select("model", F.col("latency_ms").alias("median_ms"))
 
 
+def compare_models_on_shared_prompts(logs: DataFrame) -> DataFrame:
+    """For each two models, their latency on the prompts both were sent, every prompt weighing the same.
+
+    A model's latency for a prompt is its nearest-rank median there. Only (model, prompt) medians are joined, so a
+    prompt that was sent very often adds one row per model.
+    """
+    usable = F.col("model").isNotNull() & F.col("prompt").isNotNull() & ~F.isnan("latency_ms")
+    ranked = _ranked_latencies(logs.where(usable), ["model", "prompt"])
+    medians = ranked.where(F.col("rank") == _nearest_rank(50))
+    a = medians.select("prompt", F.col("model").alias("model_a"), F.col("latency_ms").alias("a_ms"))
+    b = medians.select("prompt", F.col("model").alias("model_b"), F.col("latency_ms").alias("b_ms"))
+    return (
+        a.join(b, "prompt")
+        .where(F.col("model_a") < F.col("model_b"))
+        .groupBy("model_a", "model_b")
+        .agg(
+            F.count(F.lit(1)).alias("shared_prompts"),
+            F.avg("a_ms").alias("avg_a_ms"),
+            F.avg("b_ms").alias("avg_b_ms"),
+            F.count_if(F.col("a_ms") < F.col("b_ms")).alias("a_faster"),
+            F.count_if(F.col("b_ms") < F.col("a_ms")).alias("b_faster"),
+        )
+    )
+
+
 def latency_outliers(logs: DataFrame, factor: float = 10.0) -> DataFrame:
     """Timed calls with negative latency, or more than ``factor`` times their model's median."""
     medians = model_medians(logs).withColumnRenamed("model", "_model")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promptledger.operators import audits, latency, similarity
+from promptledger.operators import audits, concurrency, latency, search, similarity
 from promptledger.session import prepare_session
 from promptledger.sources import tables
 
@@ -163,3 +163,21 @@ def latency_daily_by_provider_job(spark: SparkSession, data_dir: str) -> DataFra
     """Per day and provider label: calls, mean and exact p50/p95 latency."""
     prepare_session(spark)
     return latency.latency_daily_by_provider(tables.request_logs(spark, data_dir))
+
+
+def peak_concurrent_calls_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls in flight per hour and the most at one moment, to size parallel calls and quotas."""
+    prepare_session(spark)
+    return concurrency.peak_concurrent_calls(tables.request_logs(spark, data_dir))
+
+
+def compare_models_on_shared_prompts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latency of each two models on the prompts that both were sent."""
+    prepare_session(spark)
+    return latency.compare_models_on_shared_prompts(tables.request_logs(spark, data_dir))
+
+
+def search_calls_job(spark: SparkSession, data_dir: str, text: str = "Draft reminder dates") -> DataFrame:
+    """The hundred logged calls that best match a search text."""
+    prepare_session(spark)
+    return search.search_calls(tables.request_logs(spark, data_dir), text)

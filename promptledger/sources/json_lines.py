@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from promptledger.functions import json_fields
 from promptledger.functions.times import normalize_iso_text
 from promptledger.operators.listing import listing_order
-from promptledger.schemas import LISTING_COLUMNS
+from promptledger.schemas import LISTING_COLUMNS, LOG_COLUMNS
+from promptledger.sources.store import append_logs
 
 
 def iso_text(ts: Column) -> Column:
@@ -95,3 +96,23 @@ def read_logs_json_files(spark: SparkSession, path: str, whole_files: bool = Fal
     listed = F.coalesce(F.try_variant_get("_doc", "$", "array<variant>"), F.array("_doc"))
     rows = lines.select(F.explode(listed).alias("_doc"))
     return _log_rows(rows.where(json_fields.is_object(F.col("_doc"))), [])
+
+
+def import_saved_listings(responses: DataFrame, store_path: str, quarantine_path: str) -> DataFrame:
+    """Rebuild a log store from saved listings (``export_file``, ``response``: one JSON array each).
+
+    Downloads overlap: each log id is stored once, from the first file by name and its first place there. Elements
+    without a usable id go to ``quarantine_path``. All imported rows are one write batch, so importing again
+    replaces them. Returns the log columns as stored.
+    """
+    doc = json_fields.parse(F.col("response"))
+    elements = responses.select(
+        "export_file", F.posexplode(F.try_variant_get(doc, "$", "array<variant>")).alias("place", "_doc")
+    )
+    rows = _log_rows(elements, ["export_file", "place", "_doc"])
+    unusable = rows.where(F.col("id").isNull()).select("export_file", "place", F.to_json("_doc").alias("element"))
+    unusable.write.mode("overwrite").parquet(quarantine_path)
+    rest = [c for c in LOG_COLUMNS if c != "id"]
+    first = F.min(F.struct("export_file", "place", *rest)).alias("first")
+    kept = rows.where(F.col("id").isNotNull()).groupBy("id").agg(first).select("id", *[f"first.{c}" for c in rest])
+    return append_logs(kept, store_path, "imported-listings").select(*LOG_COLUMNS)

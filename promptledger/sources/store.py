@@ -96,3 +96,12 @@ def max_stored_id(spark: SparkSession, path: str) -> int:
     """Highest id in the store (0 when empty)."""
     value = read_store(spark, path).agg(F.max("id")).first()[0]
     return int(value) if value is not None else 0
+
+
+def partition_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """Data files and log rows per ``log_date`` and ``batch_id``, to find where small appends have piled up."""
+    rows = read_store(spark, path).select("log_date", "batch_id", F.input_file_name().alias("file"))
+    per_file = rows.groupBy("log_date", "batch_id", "file").agg(F.count(F.lit(1)).alias("n"))
+    return per_file.groupBy("log_date", "batch_id").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("n").alias("log_rows")
+    )
