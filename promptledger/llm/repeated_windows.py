@@ -3,7 +3,8 @@
 A document is a sequence of symbols (bytes or words) and a window is ``length`` consecutive ones. The anchor
 of a window is its k-gram with the smallest hash, the leftmost of equals, so equal windows have equal anchors
 at equal places. Consecutive windows with one anchor form a run. Equal runs settle all of their windows at
-once; only different runs around the same anchor are compared window by window.
+once; only different runs around the same anchor are compared window by window. A run that a document holds many
+times, as in periodic text, is one row with all of its places.
 """
 
 from __future__ import annotations
@@ -82,28 +83,44 @@ class Symbols(NamedTuple):
     gram: int
 
 
+def equal_runs(runs: Runs) -> tuple[np.ndarray, list[bytes | None]]:
+    """The first of each document's equal runs, and where the others start, as 32-bit numbers (null if none do)."""
+    order = np.lexsort((runs.start, runs.content, runs.anchor, runs.document))
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = False
+    for values in (runs.document, runs.anchor, runs.content):
+        fresh[1:] |= values[order][1:] != values[order][:-1]
+    firsts = np.flatnonzero(fresh)
+    starts = runs.start[order].astype(np.int32)
+    more = [starts[a + 1 : b].tobytes() or None for a, b in zip(firsts, np.append(firsts[1:], len(order)))]
+    return order[firsts], more
+
+
 def find_runs(documents: DataFrame, symbols: Symbols) -> DataFrame:
-    """The runs of every document, one row each."""
+    """The different runs of every document, one row each: the first ``start`` and ``more``, the other ones."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column("text")):
                 codes, offsets = symbols.codes(texts)
                 runs = runs_of(codes.astype(np.uint64), offsets, symbols.length, symbols.gram)
+                firsts, more = equal_runs(runs)
+                runs = Runs(*(values[firsts] for values in runs))
                 rows = pa.array(runs.document + texts.first)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("row_id").take(rows),
                         batch.column("doc_id").take(rows),
                         pa.array(runs.start, pa.int32()),
+                        pa.array(more, pa.binary()),
                         pa.array(runs.count, pa.int32()),
                         pa.array(runs.anchor.view(np.int64)),
                         pa.array(runs.content.view(np.int64)),
                     ],
-                    ["row_id", "doc_id", "start", "count", "anchor", "content"],
+                    ["row_id", "doc_id", "start", "more", "count", "anchor", "content"],
                 )
 
-    schema = "row_id bigint, doc_id bigint, start int, count int, anchor bigint, content bigint"
+    schema = "row_id bigint, doc_id bigint, start int, more binary, count int, anchor bigint, content bigint"
     return documents.mapInArrow(scan, schema)
 
 
@@ -199,30 +216,34 @@ def compare_blocks(blocks: DataFrame, symbols: Symbols, compare: Callable, every
 
 
 def repeated_ranges(documents: DataFrame, symbols: Symbols, compare: Callable, everywhere: bool) -> DataFrame:
-    """``documents`` with ``repeated``: for each row, the windows that repeat, as (start, count, places) structs.
+    """``documents`` with ``repeated``: for each row, the windows that repeat, as (start, more, count, places) structs.
 
     A window repeats if its symbols also start in a document with a smaller ``doc_id`` or, with
     ``everywhere``, at any other place of the corpus. ``places`` is null where all ``count`` windows from
-    ``start`` repeat, and else lists those that do as 32-bit numbers. Rows without any have null. A null
-    ``doc_id`` counts as smaller than all others.
+    ``start`` repeat, and else lists those that do as 32-bit numbers. The same holds from each start in ``more``.
+    Rows without any have null. A null ``doc_id`` counts as smaller than all others.
 
     What is found about documents grows with them, so it always meets their texts by a merge join.
     """
     rows = documents.withColumn("row_id", F.xxhash64("doc_id", "text"))
     numbered = rows.select("row_id", F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), "text")
     runs = staged(find_runs(numbered, symbols), "runs")
+    times = F.sum(1 + F.coalesce(F.octet_length("more") / 4, F.lit(0)))
     anchors = (
         runs.groupBy("anchor")
-        .agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-        .where("n > 1")
-        .select("anchor", (F.col("low") < F.col("high")).alias("mixed"))
+        .agg(
+            (times > 1 if everywhere else F.min("doc_id") < F.max("doc_id")).alias("shared"),
+            (F.min("content") < F.max("content")).alias("mixed"),
+        )
+        .where("shared")
+        .select("anchor", "mixed")
     )
     # Written first: only a join of two plain exchanges can split the runs of a very common passage.
     anchors = staged(anchors, "anchors")
     shared = staged(runs.join(anchors, "anchor"), "shared-runs")
     first = F.min(F.struct("doc_id", "row_id", "start", "count")).alias("first")
     blocks = staged(
-        shared.groupBy("anchor", "content", "mixed").agg(F.count("*").alias("n"), first), "blocks"
+        shared.groupBy("anchor", "content", "mixed").agg(times.alias("n"), first), "blocks"
     )
     mixed = blocks.where("mixed")
     parts = mixed.groupBy("anchor").agg(F.ceil(F.count("*") / GROUP_BLOCKS).alias("parts"))
@@ -242,7 +263,7 @@ def repeated_ranges(documents: DataFrame, symbols: Symbols, compare: Callable, e
     marks = (
         shared.join(settled, ["anchor", "content"])
         .where(whole | F.col("places").isNotNull())
-        .select("row_id", F.struct("start", "count", F.when(~whole, F.col("places")).alias("places")).alias("mark"))
+        .select("row_id", F.struct("start", "more", "count", F.when(~whole, F.col("places")).alias("places")).alias("mark"))
         .groupBy("row_id")
         .agg(F.collect_set("mark").alias("repeated"))
     )
@@ -253,11 +274,12 @@ def covered_symbols(marks: list | None, count: int, length: int) -> np.ndarray:
     """Which of a document's ``count`` symbols lie in a repeated window."""
     change = np.zeros(count + 1, np.int64)
     for mark in marks or ():
+        starts = np.append(np.frombuffer(mark["more"] or b"", np.int32), mark["start"])
         if mark["places"] is None:
-            change[mark["start"]] += 1
-            change[mark["start"] + mark["count"] + length - 1] -= 1
-        for places in mark["places"] or ():
-            starts = np.frombuffer(places, np.int32) + mark["start"]
             np.add.at(change, starts, 1)
-            np.add.at(change, starts + length, -1)
+            np.add.at(change, starts + mark["count"] + length - 1, -1)
+        for places in mark["places"] or ():
+            windows = np.add.outer(starts, np.frombuffer(places, np.int32)).ravel()
+            np.add.at(change, windows, 1)
+            np.add.at(change, windows + length, -1)
     return np.cumsum(change[:-1]) > 0

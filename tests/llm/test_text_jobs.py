@@ -23,7 +23,8 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 
 
 def made_up_rows(seed=3, count=60):
-    """Invented texts: copies, edited copies, shared passages, blanks, nulls, one long text, repeated rows."""
+    """Invented texts: copies, edited copies, shared passages, periodic and blank texts, nulls, one long text,
+    repeated rows."""
     rng = random.Random(seed)
     vocabulary = ["".join(rng.choices("abcdeéß😀", k=rng.randint(1, 7))) for _ in range(400)]
     passage = " ".join(rng.choices(vocabulary, k=80))
@@ -38,6 +39,8 @@ def made_up_rows(seed=3, count=60):
         elif kind < 0.5:
             words[1:1] = passage.split(" ")
         texts.append(" ".join(words) if kind < 0.9 else texts[rng.randrange(len(texts))])
+    periodic = passage.split(" ")[:20] * 12
+    texts += [" ".join(words) for words in (periodic, ["before", *periodic[7:], "after"], periodic[:130] + ["end"])]
     texts.append(" ".join(rng.choices(vocabulary, k=30_000)))
     rows = [(3 * i, t, "en", [None, "b", "a"][i % 3], 0, "clash", i) for i, t in enumerate(texts)]
     return rows + [rows[10], rows[20]]
