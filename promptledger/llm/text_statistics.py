@@ -61,14 +61,14 @@ def times_found(group: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.n
 def line_counts(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Lines with a word in each document, and those equal to an earlier line of it."""
     breaks = np.flatnonzero(texts.data == 10)
-    ends = np.union1d(breaks, texts.offsets[1:])
     starts = np.union1d(breaks + 1, texts.offsets[:-1])
     starts = starts[starts < len(texts.data)]
-    ends = ends[np.searchsorted(ends, starts)]
+    document = np.searchsorted(texts.offsets, starts, "right") - 1
+    next_break = np.append(breaks, len(texts.data))[np.searchsorted(breaks, starts)]
+    ends = np.minimum(next_break, texts.offsets[document + 1])
     worded = np.concatenate([[0], np.cumsum(~IS_SPACE[texts.data])])
     full = worded[ends] > worded[starts]
-    starts, ends = starts[full], ends[full]
-    document = np.searchsorted(texts.offsets, starts, "right") - 1
+    starts, ends, document = starts[full], ends[full], document[full]
     _, again = times_found(document, range_hashes(prefix_sums(BYTE_CODES[texts.data]), starts, ends))
     size = len(texts.offsets) - 1
     return np.bincount(document, minlength=size), np.bincount(document, again, minlength=size).astype(np.int64)

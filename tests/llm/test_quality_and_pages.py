@@ -24,6 +24,14 @@ def test_counts_match_plain_python(spark):
         assert row.n_distinct_words == len(set(words))
 
 
+def test_lines_of_documents_that_share_a_batch(spark):
+    staging.prepare(spark)
+    texts = ["a\na", "a\na", "", "b\n", None, "\n\nb\nc\nb", "a", "a\n \na\na\n"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    found = {r.doc_id: (r.n_lines, r.n_dup_lines) for r in text_statistics.text_statistics(frame, ["doc_id"]).collect()}
+    assert found == {0: (2, 1), 1: (2, 1), 2: (0, 0), 3: (1, 0), 4: (0, 0), 5: (3, 1), 6: (1, 0), 7: (3, 2)}
+
+
 def test_binomial_bound():
     assert quality_rules.binomial_cdf(0, 310, 0.02) == pytest.approx(0.98**310)
     assert quality_rules.binomial_cdf(3, 10, 0.5) == pytest.approx(176 / 1024)
