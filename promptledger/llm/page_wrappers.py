@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,8 +76,12 @@ def is_aside(tag: str, names: str) -> bool:
     return tag in ASIDE_ELEMENTS or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
 
 
-# A wrapper is a list of items [shape, optional, content, size]. The content of a text is the text itself or, for a
-# slot, null; that of a group is the list of its items. ``size`` counts the characters seen in a text's place.
+# A wrapper is a list of items [shape, optional, content, size]. The content of a text is a hash of the whole text or,
+# for a slot, null; that of a group is the list of its items. ``size`` counts the characters seen in a text's place.
+
+
+def text_hash(text: str) -> str:
+    return blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
 
 
 def page_items(page: str) -> list[list]:
@@ -86,9 +91,9 @@ def page_items(page: str) -> list[list]:
         if kind == TEXT:
             words = value.split()
             if words and items and items[-1][0] == TEXT:
-                items[-1][2:] = None, items[-1][3] + len(value)
+                items[-1][2:] = text_hash(items[-1][2] + " ".join(words)), items[-1][3] + len(value)
             elif words:
-                items.append([TEXT, 0, " ".join(words)[:80], len(value)])
+                items.append([TEXT, 0, text_hash(" ".join(words)), len(value)])
         elif kind == "close":
             items.append([f"/{value}", 0, None, 0])
         elif kind == "open" or not items or items[-1][0] != value:
@@ -101,7 +106,7 @@ def group_shape(items: list[list]) -> str:
 
 
 def merge(a: list[list], b: list[list]) -> list[list]:
-    """Two item lists of one shape as one: different texts leave a slot."""
+    """Two pages' item lists of one shape as one: different texts leave a slot."""
     merged = []
     for x, y in zip(a, b):
         content = merge(x[2], y[2]) if x[0].startswith(GROUP) else x[2] if x[2] == y[2] else None
@@ -109,6 +114,15 @@ def merge(a: list[list], b: list[list]) -> list[list]:
     return merged
 
 
+def chain(a: list[list], b: list[list]) -> list[list]:
+    """Two item lists of one shape that follow each other as one: a list that is the same on all pages stays fixed."""
+    chained = []
+    for x, y in zip(a, b):
+        content = chain(x[2], y[2]) if x[0].startswith(GROUP) else text_hash(x[2] + y[2]) if x[2] and y[2] else None
+        chained.append([x[0], x[1] | y[1], content, x[3] + y[3]])
+    return chained
+
+
 def fold(items: list[list], groups: set[str]) -> list[list]:
     """Join sequences that follow themselves into repeated groups, and lone ones of the shapes in ``groups``."""
     folded: list[list] = []
@@ -119,12 +133,12 @@ def fold(items: list[list], groups: set[str]) -> list[list]:
             shape = group_shape(tail)
             before = folded[-size - 1] if len(folded) > size else None
             if before and before[0] == shape:
-                folded[-size - 1 :] = [[shape, before[1], merge(before[2], tail), 0]]
+                folded[-size - 1 :] = [[shape, before[1], chain(before[2], tail), 0]]
                 break
             twin = folded[-2 * size : -size]
             if size > 1 and (shape in groups or (len(twin) == size and group_shape(twin) == shape)):
                 start = -size if shape in groups else -2 * size
-                folded[start:] = [[shape, 0, tail if shape in groups else merge(twin, tail), 0]]
+                folded[start:] = [[shape, 0, tail if shape in groups else chain(twin, tail), 0]]
                 break
     return folded
 

@@ -127,3 +127,23 @@ def test_wrapper_generalises_pages():
     wrapper = page_wrappers.align(first, second)
     assert [item[0] for item in wrapper] == ["div", "h1", "text", "h1", "group (p | text)", "/div"]
     assert wrapper[2][2] is None and not any(item[1] for item in wrapper)
+
+
+def main_texts(*pages):
+    """The texts of invented pages of one host, by the wrapper they share."""
+    wrapper, *others = map(page_wrappers.page_items, pages)
+    for items in others:
+        wrapper = page_wrappers.align(wrapper, items)
+    return [page_wrappers.main_text(page, page_wrappers.main_element(wrapper)) for page in pages]
+
+
+def test_articles_with_the_same_opening():
+    opening = "This is the daily report of the harbour office on all ships that came in or left, " * 2
+    page = "<body><div class='t'><h1>Day {0}</h1></div><div class='c'><p>{1} {0} ships.</p></div></body>"
+    found = main_texts(*(page.format(day, opening) for day in range(3)))
+    assert all(text.endswith(f"{opening}{day} ships.") for day, text in enumerate(found))
+
+
+def test_a_menu_without_a_name_is_fixed_text():
+    page = "<body><div class='a'><ul><li>Home<li>News<li>About</ul></div><div class='b'><p>Story {0}<p>Part {0}</div></body>"
+    assert main_texts(*(page.format(k) for k in range(3))) == [f"Story {k}\nPart {k}" for k in range(3)]
