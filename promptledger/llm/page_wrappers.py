@@ -12,10 +12,10 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from hashlib import blake2b
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,7 +42,6 @@ ASIDE_NAMES = set(
     "search share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 LONGEST_GROUP = 6
-MAIN_SHARE = 0.7
 HOSTS_AT_ONCE = 1000
 TEXT, GROUP = "text", "group"
 
@@ -158,31 +157,29 @@ def align(wrapper: list[list], page: list[list]) -> list[list]:
 
 
 def main_element(wrapper: list[list]) -> str:
-    """The path of the element with the article: the innermost one with most of the text in slots.
+    """The path of the element with the article: the innermost one with all texts that differ between pages.
 
-    Without slots, as for a host with one page, all texts count.
+    Texts of only some pages differ too. Where none do, as for a host with one page, all texts count. Texts set apart
+    from the article never do.
     """
-    sizes: dict[bool, Counter] = {True: Counter(), False: Counter()}
+    places: dict[bool, list[list[str]]] = {True: [], False: []}
     path: list[tuple[str, bool]] = []
 
-    def walk(items: list[list]) -> None:
-        for shape, _, content, size in items:
+    def walk(items: list[list], some: int) -> None:
+        for shape, optional, content, _ in items:
             if shape.startswith(GROUP):
-                walk(content)
+                walk(content, some | optional)
             elif shape == TEXT:
                 if not any(aside for _, aside in path):
-                    for depth in range(len(path) + 1):
-                        sizes[content is None]["/".join(p for p, _ in path[:depth])] += size
+                    places[content is None or bool(some | optional)].append([p for p, _ in path])
             elif shape.startswith("/"):
                 close(path, shape[1:])
             elif shape.split(" ")[0] not in TEXT_BLOCKS:
                 tag, _, names = shape.partition(" ")
                 path.append((shape, is_aside(tag, names)))
 
-    walk(wrapper)
-    found = sizes[True] or sizes[False]
-    most = [p for p, size in found.items() if size >= MAIN_SHARE * found[""]]
-    return max(most, key=lambda p: (p.count("/") + bool(p), found[p]), default="")
+    walk(wrapper, 0)
+    return "/".join(commonprefix(places[True] or places[False]))
 
 
 def close(path: list[tuple], tag: str) -> None:

@@ -141,9 +141,27 @@ def test_articles_with_the_same_opening():
     opening = "This is the daily report of the harbour office on all ships that came in or left, " * 2
     page = "<body><div class='t'><h1>Day {0}</h1></div><div class='c'><p>{1} {0} ships.</p></div></body>"
     found = main_texts(*(page.format(day, opening) for day in range(3)))
-    assert all(text.endswith(f"{opening}{day} ships.") for day, text in enumerate(found))
+    assert found == [f"Day {day}\n{opening}{day} ships." for day in range(3)]
 
 
 def test_a_menu_without_a_name_is_fixed_text():
     page = "<body><div class='a'><ul><li>Home<li>News<li>About</ul></div><div class='b'><p>Story {0}<p>Part {0}</div></body>"
     assert main_texts(*(page.format(k) for k in range(3))) == [f"Story {k}\nPart {k}" for k in range(3)]
+
+
+@pytest.mark.parametrize(
+    "article",
+    [
+        "<article><h1>Title {0}</h1><div class='content'><p>{1}</p></div></article>",
+        "<div class='lead'>Title {0}</div><div class='text'><p>{1}</p></div>",
+        "<div class='c'><p>Title {0}</p><table><tr><td>{1}</td></tr></table></div>",
+    ],
+)
+def test_article_in_several_elements(article):
+    pages = [f"<body><nav>Menu</nav>{article.format(k, f'long story {k} ' * 20)}</body>" for k in range(3)]
+    assert main_texts(*pages) == [f"Title {k}\n" + " ".join([f"long story {k}"] * 20) for k in range(3)]
+
+
+def test_lead_on_some_pages_only():
+    pages = ["<body><div class='lead'>Lead</div><div class='c'>Story 0</div></body>", "<body><div class='c'>Story 1</div></body>"]
+    assert main_texts(*pages) == ["Lead\nStory 0", "Story 1"]
