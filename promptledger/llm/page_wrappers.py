@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from hashlib import blake2b
@@ -35,13 +36,18 @@ INLINE = set(
 )
 #: Elements that hold text and close by themselves where the next one begins.
 TEXT_BLOCKS = set("p li dt dd td th tr h1 h2 h3 h4 h5 h6 hr option caption".split())
-ASIDE_ELEMENTS = set("nav header footer aside form button select menu dialog".split())
+ASIDE_ELEMENTS = set("nav header footer aside button select menu dialog".split())
 ASIDE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent cookie "
     "cookies disclaimer footer header login masthead menu nav navbar navigation newsletter notice popup promo related "
     "search share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Words that may stand beside those in a name, as in site-footer.
+PLACE_WORDS = set("bottom box global list main primary secondary section site top".split())
+#: Elements whose names tell how the page is laid out, as in <body class="has-sidebar">.
+HOLDERS = set("html body main article".split())
 LONGEST_GROUP = 6
+MAIN_SHARE = 0.7
 HOSTS_AT_ONCE = 1000
 TEXT, GROUP = "text", "group"
 
@@ -71,8 +77,11 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
 
 
 def is_aside(tag: str, names: str) -> bool:
-    """Whether an element is set apart from the article by its tag or by a word of its names."""
-    return tag in ASIDE_ELEMENTS or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    """Whether an element is set apart from the article by its tag or by one of its whole names."""
+    if tag in ASIDE_ELEMENTS or tag in HOLDERS:
+        return tag in ASIDE_ELEMENTS
+    words = (set(filter(None, re.split(r"[^a-z]+", name))) for name in names.split())
+    return tag == "form" or any(w & ASIDE_NAMES and w <= ASIDE_NAMES | PLACE_WORDS for w in words)
 
 
 # A wrapper is a list of items [shape, optional, content, size]. The content of a text is a hash of the whole text or,
@@ -156,22 +165,24 @@ def align(wrapper: list[list], page: list[list]) -> list[list]:
     return aligned
 
 
-def main_element(wrapper: list[list]) -> str:
-    """The path of the element with the article: the innermost one with all texts that differ between pages.
+def main_element(wrapper: list[list]) -> tuple[str, str]:
+    """The paths of the element with the article and of the innermost form or element named as an aside around it.
 
-    Texts of only some pages differ too. Where none do, as for a host with one page, all texts count. Texts set apart
-    from the article never do.
+    The first is the innermost element with all texts that differ between pages. Texts of only some pages differ too.
+    Where none do, as for a host with one page, all texts count. Texts set apart from the article never do, unless
+    what sets them apart holds most of the text: then it is the article's own frame, the second path (or empty).
     """
-    places: dict[bool, list[list[str]]] = {True: [], False: []}
+    texts: list[tuple[bool, list[str], list[int], int]] = []
     path: list[tuple[str, bool]] = []
 
     def walk(items: list[list], some: int) -> None:
-        for shape, optional, content, _ in items:
+        for shape, optional, content, size in items:
             if shape.startswith(GROUP):
                 walk(content, some | optional)
             elif shape == TEXT:
-                if not any(aside for _, aside in path):
-                    places[content is None or bool(some | optional)].append([p for p, _ in path])
+                if not any(p.partition(" ")[0] in ASIDE_ELEMENTS for p, _ in path):
+                    asides = [depth for depth, (_, aside) in enumerate(path, 1) if aside]
+                    texts.append((content is None or bool(some | optional), [p for p, _ in path], asides, size))
             elif shape.startswith("/"):
                 close(path, shape[1:])
             elif shape.split(" ")[0] not in TEXT_BLOCKS:
@@ -179,7 +190,26 @@ def main_element(wrapper: list[list]) -> str:
                 path.append((shape, is_aside(tag, names)))
 
     walk(wrapper, 0)
-    return "/".join(commonprefix(places[True] or places[False]))
+    differing = [text for text in texts if text[0]] or texts
+
+    def frames(counted: list[tuple], share: float) -> set[str]:
+        sizes = Counter()
+        for _, place, asides, size in counted:
+            sizes.update({"/".join(place[:depth]): size for depth in asides})
+        return {p for p, size in sizes.items() if size >= share * sum(text[3] for text in counted)}
+
+    # Adverts may be all that differs between copies of a page, but they are not most of its text.
+    frame = max(frames(differing, MAIN_SHARE) & frames(texts, 0.5), key=len, default="")
+
+    def outside(counted: list[tuple]) -> list[list[str]]:
+        return [p for _, p, asides, _ in counted if all(encloses("/".join(p[:depth]), frame) for depth in asides)]
+
+    return "/".join(commonprefix(outside(differing) or outside(texts))), frame
+
+
+def encloses(outer: str, inner: str) -> bool:
+    """Whether the element at one path is the one at the other or around it."""
+    return f"{inner}/".startswith(f"{outer}/")
 
 
 def close(path: list[tuple], tag: str) -> None:
@@ -190,8 +220,11 @@ def close(path: list[tuple], tag: str) -> None:
             return
 
 
-def main_text(page: str, element: str) -> str | None:
-    """The text of a page's main element, one line per block; null if the page has no such element."""
+def main_text(page: str, element: str, frame: str = "") -> str | None:
+    """The text of a page's main element, one line per block; null if the page has no such element.
+
+    ``frame`` and what is around it are not set apart from the article, whatever their names.
+    """
     blocks: list[list[str]] = [[]]
     path: list[tuple[str, bool, str]] = []
     seen = inside = not element
@@ -203,7 +236,8 @@ def main_text(page: str, element: str) -> str | None:
         if kind == "open":
             shape = f"{value} {names}".strip()
             at = f"{path[-1][2]}/{shape}" if path else shape
-            path.append((shape, is_aside(value, names) or bool(path) and path[-1][1], at))
+            aside = is_aside(value, names) and not encloses(at, frame)
+            path.append((shape, aside or bool(path) and path[-1][1], at))
         elif kind == "close":
             close(path, value)
         at, aside = (path[-1][2], path[-1][1]) if path else ("", False)
@@ -223,15 +257,16 @@ def host_of(url: Column) -> Column:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper per host (``host``, ``wrapper`` as JSON, ``main``: the path of its main element).
+    """One wrapper per host (``host``, ``wrapper`` as JSON, ``main`` and ``frame``: the paths of ``main_element``).
 
     ``pages`` has ``host`` and ``html``. Every page takes part. Each task first aligns its own pages, so a host with
     very many pages sends one wrapper per task on to be aligned with the others.
     """
 
     def table(wrappers: dict[str, list]) -> pa.RecordBatch:
-        rows = [list(wrappers), [json.dumps(w) for w in wrappers.values()], [main_element(w) for w in wrappers.values()]]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in rows], ["host", "wrapper", "main"])
+        rows = [(host, json.dumps(w), *main_element(w)) for host, w in wrappers.items()]
+        columns = list(zip(*rows)) or [[]] * 4
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["host", "wrapper", "main", "frame"])
 
     def gather(batches: Iterator[pa.RecordBatch], read) -> Iterator[pa.RecordBatch]:
         wrappers: dict[str, list] = {}
@@ -246,7 +281,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
                 wrappers[host] = merge(known, items) if same else align(known, items) if known else items
         yield table(wrappers)
 
-    schema = "host string, wrapper string, main string"
+    schema = "host string, wrapper string, main string, frame string"
     partial = pages.select("host", "html").mapInArrow(lambda b: gather(b, page_items), schema)
     by_host = partial.select("host", "wrapper").repartition("host").sortWithinPartitions("host", "wrapper")
     return by_host.mapInArrow(lambda b: gather(b, json.loads), schema)
@@ -261,19 +296,20 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     text; pages without a host in their url share a wrapper; repeated rows are repeated; no pages give no rows.
     """
     rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    wrappers = staged(infer_wrappers(rows), "wrappers").select("host", "main").dropDuplicates(["host"])
+    wrappers = staged(infer_wrappers(rows), "wrappers").select("host", "main", "frame").dropDuplicates(["host"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, main in zip(batch.column("html"), batch.column("main").to_pylist()):
+            paths = zip(batch.column("main").to_pylist(), batch.column("frame").to_pylist())
+            for page, (main, frame) in zip(batch.column("html"), paths):
                 page = page.as_py() or ""
-                text = main_text(page, main or "")
-                texts.append(main_text(page, main_element(page_items(page))) if text is None else text)
+                text = main_text(page, main or "", frame or "")
+                texts.append(main_text(page, *main_element(page_items(page))) if text is None else text)
             columns = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text"])
 
-    joined = rows.join(wrappers, "host", "left").select("page_id", "url", "html", "main")
+    joined = rows.join(wrappers, "host", "left").select("page_id", "url", "html", "main", "frame")
     return joined.mapInArrow(extract, "page_id bigint, url string, text string")
 
 

@@ -134,7 +134,7 @@ def main_texts(*pages):
     wrapper, *others = map(page_wrappers.page_items, pages)
     for items in others:
         wrapper = page_wrappers.align(wrapper, items)
-    return [page_wrappers.main_text(page, page_wrappers.main_element(wrapper)) for page in pages]
+    return [page_wrappers.main_text(page, *page_wrappers.main_element(wrapper)) for page in pages]
 
 
 def test_articles_with_the_same_opening():
@@ -165,3 +165,24 @@ def test_article_in_several_elements(article):
 def test_lead_on_some_pages_only():
     pages = ["<body><div class='lead'>Lead</div><div class='c'>Story 0</div></body>", "<body><div class='c'>Story 1</div></body>"]
     assert main_texts(*pages) == ["Lead\nStory 0", "Story 1"]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='has-sidebar'>{0}<div class='site-footer'>Imprint</div></body>",
+        "<body><div class='content with-sidebar'>{0}</div><div class='sidebar'>More</div></body>",
+        "<body><main class='comments-open'>{0}<div id='comments'><p>Nice {1}</div></main></body>",
+        "<body><div class='search'>{0}<div class='ad'>Buy {1}</div></div></body>",
+        "<body><form id='page'>{0}<nav>Menu</nav></form></body>",
+    ],
+)
+def test_article_in_an_element_named_like_an_aside(page):
+    stories = [f"<h1>Title {k}</h1><p>{f'long story {k} ' * 20}</p>" for k in range(3)]
+    expected = [f"Title {k}\n" + " ".join([f"long story {k}"] * 20) for k in range(3)]
+    assert main_texts(*(page.format(story, k) for k, story in enumerate(stories))) == expected
+
+
+def test_named_adverts_that_alone_differ_are_left_out():
+    page = "<body><div class='ad'>Buy {0}</div><div class='c'><p>The same story on every page.</p></div></body>"
+    assert main_texts(*(page.format(k) for k in range(3))) == ["The same story on every page."] * 3
