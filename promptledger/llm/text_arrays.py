@@ -30,6 +30,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+IN_WORD = ~IS_SPACE
+#: Letters and digits, with everything beyond ASCII.
+IN_TERM = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -98,10 +101,10 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
 
 
-def words_of(texts: Texts, lower: bool = False) -> Words:
-    """Every word of every document of the slice; ``lower`` folds A-Z first."""
+def words_of(texts: Texts, lower: bool = False, within: np.ndarray = IN_WORD) -> Words:
+    """Every word of every document of the slice: runs of bytes marked in ``within``; ``lower`` folds A-Z first."""
     data = LOWER[texts.data] if lower else texts.data
-    inside = ~IS_SPACE[data]
+    inside = within[data]
     before = np.zeros(len(data), bool)
     before[1:] = inside[:-1]
     edges = texts.offsets[(texts.offsets > 0) & (texts.offsets < len(data))]
