@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptledger.llm.components import connected_components
@@ -107,23 +107,46 @@ def rare_ngrams(sets: DataFrame) -> DataFrame:
     )
 
 
-def linked(pairs: DataFrame, documents: DataFrame, words: int) -> DataFrame:
-    """Ids ``a`` and ``b`` of those ``pairs`` of documents that share at least 80 percent of their union."""
-    pairs = staged(pairs, "pairs")
-    wanted = pairs.select(F.col("a.doc_id")).union(pairs.select("b.doc_id")).distinct()
-    texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    fragments = staged(ngram_fragments(texts, words), "fragments")
+def compared(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+    """For each pair ``a``, ``b`` and fragment the ``overlap`` there, and the n-grams that only ``a`` has (``rest``)."""
     first = fragments.select(F.col("doc").alias("a"), "fragment", F.col("ngrams").alias("of_a"))
     second = fragments.select(F.col("doc").alias("b"), "fragment", F.col("ngrams").alias("of_b"))
-    met = pairs.join(first, "a").join(second, ["b", "fragment"])
-    partial = met.groupBy("a", "b", "fragment").agg(F.max(F.size(F.array_intersect("of_a", "of_b"))).alias("overlap"))
-    overlaps = partial.groupBy("a", "b").agg(F.sum("overlap").alias("overlap"))
-    union = F.col("a.n") + F.col("b.n") - F.col("overlap")
-    return overlaps.where(100 * F.col("overlap") >= PERCENT * union).select(
+    met = pairs.join(first, "a").join(second, ["b", "fragment"], "left")
+    rest = F.array_except("of_a", F.coalesce("of_b", F.array().cast("array<bigint>")))
+    return met.select("a", "b", "fragment", rest.alias("rest"), (F.size("of_a") - F.size(rest)).alias("overlap"))
+
+
+def overlaps_of(partial: DataFrame) -> DataFrame:
+    """The partial overlaps summed per pair: ``a``, ``b``, ``overlap``."""
+    once = partial.groupBy("a", "b", "fragment").agg(F.max("overlap").alias("overlap"))
+    return once.groupBy("a", "b").agg(F.sum("overlap").alias("overlap"))
+
+
+def similar(overlap: Column, a: str, b: str) -> Column:
+    """Whether documents ``a`` and ``b`` share at least 80 percent of their union."""
+    return 100 * overlap >= PERCENT * (F.col(f"{a}.n") + F.col(f"{b}.n") - overlap)
+
+
+def links_of(overlaps: DataFrame) -> DataFrame:
+    """Ids ``a`` and ``b`` of the similar pairs."""
+    return overlaps.where(similar(F.col("overlap"), "a", "b")).select(
         F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")
     )
 
 
+def own_ngrams(partial: DataFrame, fragments: DataFrame) -> DataFrame:
+    """How many n-grams no other document has: ``doc``, ``own`` (none: no row).
+
+    Of a document that was compared with a hub only the ``rest`` is looked at, since the hub has all others.
+    """
+    hubs = partial.select(F.col("b").alias("doc")).distinct()
+    edited = partial.select(F.col("a").alias("doc"), F.col("rest").alias("ngrams")).join(hubs, "doc", "left_anti")
+    whole = fragments.join(edited.select("doc").distinct(), "doc", "left_anti").select("doc", "ngrams")
+    holders = edited.union(whole).select("doc", F.explode("ngrams").alias("ngram")).groupBy("ngram")
+    single = holders.agg(F.count("*").alias("holders"), F.min("doc").alias("doc")).where("holders = 1")
+    return single.groupBy("doc").agg(F.count("*").alias("own"))
+
+
 def pairs_with_hubs(rare: DataFrame) -> DataFrame:
     """Each document with the most widely shared one among those around it: of its n-grams' hubs the commonest."""
     hubs = rare.groupBy("ngram").agg(F.max(F.struct("hub", "doc"))["doc"].alias("b"))
@@ -131,20 +154,70 @@ def pairs_with_hubs(rare: DataFrame) -> DataFrame:
     return met.groupBy(F.col("doc").alias("a")).agg(F.max(F.struct("times", "b"))["b"].alias("b"))
 
 
-def pairs_between_groups(rare: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs of documents that meet in a rare n-gram and aren't in one group yet."""
-    rows = rare.join(groups, rare["doc.doc_id"] == groups["node"], "left").select(
-        "ngram", "doc", "hub", F.coalesce("component", "doc.doc_id").alias("group")
+def pairs_by_edits(edits: DataFrame) -> DataFrame:
+    """Documents that their hub doesn't join up, each with copies that have one of its edits and few others.
+
+    ``edits`` has the n-grams beyond the hub. For each the copy nearest to the hub is taken, and of those a document
+    meets so, the three it meets most often.
+    """
+    nearest = edits.groupBy("hub_doc", "ngram").agg(F.max(F.struct("kept", "group", "doc")).alias("near"))
+    met = edits.join(nearest, ["hub_doc", "ngram"]).where("group != near.group").groupBy("doc", "near.doc")
+    met = met.agg(F.count("*").alias("times")).toDF("a", "b", "times")
+    best = F.slice(F.sort_array(F.collect_list(F.struct("times", "b")), asc=False), 1, 3)
+    return met.groupBy("a").agg(best.alias("best")).select("a", F.explode("best.b").alias("b"))
+
+
+def apart(first: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of different groups that meet in ``keys``, with columns ``doc_a``, ``doc_b`` and so on.
+
+    In a key's main group, mostly the largest, documents only meet those outside it.
+    """
+    mixed = first.groupBy(*keys).agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct("wide", "group"))["group"].alias("main")
     )
-    mixed = rows.groupBy("ngram").agg(
-        F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct("hub", "group"))["group"].alias("main")
+    rows = staged(first.join(mixed.where("low != high").drop("low", "high"), keys), "apart")
+    others = [c for c in rows.columns if c not in keys]
+    a, b = (rows.select(*keys, *[F.col(c).alias(f"{c}_{side}") for c in others]) for side in "ab")
+    in_order = (F.col("group_b") == F.col("main_b")) | (F.col("doc_a") < F.col("doc_b"))
+    return a.where("group_a != main_a").join(b, keys).where((F.col("group_a") != F.col("group_b")) & in_order)
+
+
+def candidates_of(rare: DataFrame, groups: DataFrame, overlaps: DataFrame, own: DataFrame) -> DataFrame:
+    """What is known of each candidate ``doc``: its ``group``, how ``wide`` its n-grams are shared, its hub, the n-grams
+    ``kept`` from the hub, and the ``most`` that it can share with any document."""
+    hubs = overlaps.select(F.col("a").alias("doc"), F.col("b").alias("hub_doc"), F.col("overlap").alias("kept"))
+    return (
+        rare.groupBy("doc")
+        .agg(F.max("hub").alias("wide"))
+        .join(hubs, "doc", "left")
+        .join(own, "doc", "left")
+        .join(groups, F.col("doc.doc_id") == F.col("node"), "left")
+        .select(
+            "doc",
+            "wide",
+            F.coalesce("component", "doc.doc_id").alias("group"),
+            F.coalesce("hub_doc", "doc").alias("hub_doc"),
+            F.coalesce("kept", "doc.n").alias("kept"),
+            (F.col("doc.n") - F.coalesce("own", F.lit(0))).alias("most"),
+        )
     )
-    rows = staged(rows.join(mixed.where("low != high"), "ngram").select("ngram", "doc", "group", "main"), "apart")
-    apart = rows.where("group != main").select("ngram", F.col("doc").alias("a"), F.col("group").alias("group_a"))
-    others = rows.select("ngram", F.col("doc").alias("b"), F.col("group").alias("group_b"), "main")
-    open_ = (F.col("group_a") != F.col("group_b")) & ((F.col("group_b") == F.col("main")) | (F.col("a") < F.col("b")))
-    sized = 100 * F.least("a.n", "b.n") >= PERCENT * F.greatest("a.n", "b.n")
-    return apart.join(others, "ngram").where(open_ & sized).select("a", "b").distinct()
+
+
+def pairs_between_groups(rare: DataFrame, edits: DataFrame, about: DataFrame) -> DataFrame:
+    """All pairs of documents that may be similar and aren't in one group yet.
+
+    Two documents that were compared with the same hub can share what each shares with the hub, and the n-grams that
+    both have beyond it. If the former isn't enough they meet in the latter, their common edits. All others meet in a
+    rare n-gram, if both have enough n-grams that aren't theirs alone.
+    """
+    kept, most = F.least("kept_a", "kept_b"), F.least("most_a", "most_b")
+    shared_edits = F.least(F.col("most_a") - F.col("kept_a"), F.col("most_b") - F.col("kept_b"))
+    by_edits = apart(edits, ["hub_doc", "ngram"]).where(similar(kept + shared_edits, "doc_a", "doc_b"))
+    by_edits = by_edits.groupBy("doc_a", "doc_b", kept.alias("kept")).agg(F.count("*").alias("more"))
+    by_edits = by_edits.where(similar(F.col("kept") + F.col("more"), "doc_a", "doc_b"))
+    most = F.when(F.col("hub_doc_a") == F.col("hub_doc_b"), kept).otherwise(most)
+    by_rarity = apart(rare.select("doc", "ngram").join(about, "doc"), ["ngram"]).where(similar(most, "doc_a", "doc_b"))
+    return by_edits.select("doc_a", "doc_b").union(by_rarity.select("doc_a", "doc_b")).distinct().toDF("a", "b")
 
 
 def join_by_ngrams(documents: DataFrame, words: int = NGRAM_WORDS) -> DataFrame:
@@ -156,8 +229,8 @@ def join_by_ngrams(documents: DataFrame, words: int = NGRAM_WORDS) -> DataFrame:
     rows without an id are alone. Other columns are ignored, and an empty table gives no rows.
 
     Equal sets go on as one document. Documents are first compared with the one whose n-grams are the most widely
-    shared around them, which joins up groups of edited copies without comparing the copies with each other. Then
-    every pair that may be similar and isn't in one group yet is compared.
+    shared around them, and then with copies that have the same edits, which joins up groups of edited copies without
+    comparing all of them with each other. At last every pair that may be similar and isn't in one group yet is compared.
     """
     heads = staged(ngram_heads(documents, words), "ngram-heads")
     named = heads.where("n > 0 AND doc_id IS NOT NULL")
@@ -167,10 +240,18 @@ def join_by_ngrams(documents: DataFrame, words: int = NGRAM_WORDS) -> DataFrame:
     )
     same = named.join(sets.select("set_a", "set_b", F.col("doc.doc_id").alias("b")), ["set_a", "set_b"])
     rare = staged(rare_ngrams(sets), "rare-ngrams")
-    links = staged(linked(pairs_with_hubs(rare), documents, words), "links")
-    groups = staged(connected_components(links), "groups")
-    more = linked(pairs_between_groups(rare, groups), documents, words)
-    groups = connected_components(links.union(more).union(same.select(F.col("doc_id").alias("a"), "b")))
+    candidates = documents.select("doc_id", "text").join(rare.select("doc.doc_id").distinct(), "doc_id", "left_semi")
+    fragments = staged(ngram_fragments(candidates, words), "fragments")
+    partial = staged(compared(pairs_with_hubs(rare), fragments), "partial-overlaps")
+    overlaps = staged(overlaps_of(partial), "overlaps")
+    own = staged(own_ngrams(partial, fragments), "own-ngrams")
+    beyond_hub = partial.select(F.col("a").alias("doc"), F.explode("rest").alias("ngram")).distinct()
+    links = links_of(overlaps)
+    for choose in (lambda edits, about: pairs_by_edits(edits), lambda edits, about: pairs_between_groups(rare, edits, about)):
+        about = staged(candidates_of(rare, connected_components(links), overlaps, own), "candidates")
+        pairs = staged(choose(beyond_hub.join(about, "doc"), about), "pairs")
+        links = staged(links.union(links_of(overlaps_of(compared(pairs, fragments)))), "links")
+    groups = connected_components(links.union(same.select(F.col("doc_id").alias("a"), "b")))
     return heads.join(groups, heads["doc_id"] == groups["node"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
