@@ -137,16 +137,7 @@ def append_logs(records: DataFrame, path: str, batch_id: str) -> DataFrame:
     The store is created when absent. Appending a batch id that is already stored replaces that batch on all of its
     days, also those that ``records`` has no row for; a job that stops halfway leaves the old batch in place.
     """
-    spark = records.sparkSession
-    added = write_rows(as_store_rows(records, batch_id), path, "appended", PARTITION_COLUMNS, batch_id)
-    number, writes = current_version(spark, path)
-    kept = [
-        w._replace(replaced=sorted({*w.replaced, batch_id})) if w.batch_id is None else w
-        for w in writes
-        if w.batch_id != batch_id
-    ]
-    commit_version(spark, path, number + 1, kept + added)
-    return read_store(spark, path)
+    return replace_batches(as_store_rows(records, batch_id), path, [batch_id])
 
 
 def append_batches(rows: DataFrame, path: str) -> DataFrame:
@@ -154,11 +145,20 @@ def append_batches(rows: DataFrame, path: str) -> DataFrame:
 
     Batches that the store holds already get these rows in addition.
     """
+    return replace_batches(rows.withColumn("log_date", F.to_date("created_at")).select(*STORE_COLUMNS), path, [])
+
+
+def replace_batches(rows: DataFrame, path: str, batch_ids: list[str]) -> DataFrame:
+    """Put store ``rows`` in the place of all rows of the batches ``batch_ids``, in one step."""
     spark = rows.sparkSession
-    rows = rows.withColumn("log_date", F.to_date("created_at")).select(*STORE_COLUMNS)
-    added = write_rows(rows, path, "appended", PARTITION_COLUMNS, None)
+    added = write_rows(rows, path, "appended", PARTITION_COLUMNS, batch_ids[0] if len(batch_ids) == 1 else None)
     number, writes = current_version(spark, path)
-    commit_version(spark, path, number + 1, writes + added)
+    kept = [
+        w._replace(replaced=sorted({*w.replaced, *batch_ids})) if w.batch_id is None else w
+        for w in writes
+        if w.batch_id not in batch_ids
+    ]
+    commit_version(spark, path, number + 1, kept + added)
     return read_store(spark, path)
 
 
