@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promptledger.operators import audits, concurrency, latency, search, similarity
+from promptledger.operators import audits, concurrency, latency, search, similarity, topics
 from promptledger.session import prepare_session
 from promptledger.sources import tables
 
@@ -181,3 +181,9 @@ def search_calls_job(spark: SparkSession, data_dir: str, text: str = "Draft remi
     """The hundred logged calls that best match a search text."""
     prepare_session(spark)
     return search.search_calls(tables.request_logs(spark, data_dir), text)
+
+
+def prompt_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What callers ask about: topics of the logged prompts with their telling words, and their calls per month."""
+    prepare_session(spark)
+    return topics.prompt_topics(tables.request_logs(spark, data_dir))
