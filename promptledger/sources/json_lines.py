@@ -92,25 +92,31 @@ def read_logs_json_files(spark: SparkSession, path: str, whole_files: bool = Fal
     With ``whole_files`` each file is one JSON text, so an array may be spread over many lines; a task then holds
     one file in memory. What is neither an object nor an array of objects is dropped.
     """
-    lines = spark.read.text(path, wholetext=whole_files).select(json_fields.parse(F.col("value")).alias("_doc"))
-    listed = F.coalesce(F.try_variant_get("_doc", "$", "array<variant>"), F.array("_doc"))
-    rows = lines.select(F.explode(listed).alias("_doc"))
+    value = F.col("value")
+    listed = F.coalesce(json_fields.array_elements(value), F.array(json_fields.parse(value)))
+    rows = spark.read.text(path, wholetext=whole_files).select(F.explode(listed).alias("_doc"))
     return _log_rows(rows.where(json_fields.is_object(F.col("_doc"))), [])
 
 
 def import_saved_listings(responses: DataFrame, store_path: str, quarantine_path: str) -> DataFrame:
     """Rebuild a log store from saved listings (``export_file``, ``response``: one JSON array each).
 
-    Downloads overlap: each log id is stored once, from the first file by name and its first place there. Elements
-    without a usable id go to ``quarantine_path``. All imported rows are one write batch, so importing again
-    replaces them. Returns the log columns as stored.
+    Downloads overlap: each log id is stored once, from the first file by name and its first place there. All
+    imported rows are one write batch, so importing again replaces them. Returns the log columns as stored.
+
+    What can't be stored goes to ``quarantine_path`` with a ``reason``: elements without a usable id, and responses
+    that are no JSON array or have an element over 128 MB (``place`` null, the text stays in ``responses``).
     """
-    doc = json_fields.parse(F.col("response"))
-    elements = responses.select(
-        "export_file", F.posexplode(F.try_variant_get(doc, "$", "array<variant>")).alias("place", "_doc")
+    listed = responses.select("export_file", json_fields.array_elements(F.col("response")).alias("listed"))
+    elements = listed.select("export_file", F.posexplode_outer("listed").alias("place", "_doc"), F.col("listed").isNull().alias("broken"))
+    elements = elements.where(F.col("broken") | F.col("place").isNotNull())
+    rows = _log_rows(elements, ["export_file", "place", "broken", "_doc"])
+    unusable = rows.where(F.col("id").isNull()).select(
+        "export_file",
+        "place",
+        F.to_json("_doc").alias("element"),
+        F.when(F.col("broken"), "not a readable JSON array").otherwise("no usable id").alias("reason"),
     )
-    rows = _log_rows(elements, ["export_file", "place", "_doc"])
-    unusable = rows.where(F.col("id").isNull()).select("export_file", "place", F.to_json("_doc").alias("element"))
     unusable.write.mode("overwrite").parquet(quarantine_path)
     rest = [c for c in LOG_COLUMNS if c != "id"]
     first = F.min(F.struct("export_file", "place", *rest)).alias("first")

@@ -22,6 +22,17 @@ def test_overlapping_listings_store_each_id_once(spark, tmp_path):
         assert spark.read.parquet(quarantine).count() == 3
 
 
+def test_responses_that_are_no_array_are_kept_aside(spark, tmp_path):
+    prepare_session(spark)
+    broken = [("cut", '[{"id": 7}, {"id"'), ("object", '{"id": 8}'), ("two", '[{"id": 9}] [{"id": 10}]'), ("none", None)]
+    long = [("long", json.dumps([{"id": i, "prompt": "x" * i} for i in range(1, 2001)]))]
+    rows = spark.createDataFrame(broken + long, "export_file string, response string")
+    got = import_saved_listings(rows, str(tmp_path / "store"), str(tmp_path / "aside")).collect()
+    assert sorted((r.id, r.prompt) for r in got) == [(i, "x" * i) for i in range(1, 2001)]
+    aside = spark.read.parquet(str(tmp_path / "aside")).collect()
+    assert {(r.export_file, r.reason) for r in aside} == {(name, "not a readable JSON array") for name, _ in broken}
+
+
 def test_partition_sizes_count_files_and_rows(spark, tmp_path):
     store = str(tmp_path / "store")
     rows = [(i, "p", "m", "q", "a", 1.0, "ok", at, None, None) for i, at in enumerate([datetime(2025, 1, 1)] * 3 + [None])]
