@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from promptledger.llm.staging import prepare, staged
+from promptledger.llm.staging import prepare, set_aside, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_PASSES = 3
@@ -130,9 +130,10 @@ def mix_documents(documents: DataFrame, weights=repeating_weights, max_passes: i
             virtual_finish(F.col("mix_pass")).alias("mix_finish"),
         )
     )
+    documents, as_given = set_aside(documents, ["doc_id", "text"])
     text = F.when(F.col("mix_cut"), first_words(F.col("text"), F.col("mix_words"))).otherwise(F.col("text"))
     joined = documents.join(plan, documents["doc_id"].eqNullSafe(plan["mix_doc"])).withColumn("text", text)
-    return joined.orderBy("mix_finish", "doc_id").select(*documents.columns)
+    return joined.orderBy("mix_finish", "doc_id").select(*as_given)
 
 
 def mix_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

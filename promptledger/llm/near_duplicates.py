@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptledger.llm.components import connected_components
-from promptledger.llm.staging import prepare, staged
+from promptledger.llm.staging import prepare, set_aside, staged
 from promptledger.llm.text_arrays import Texts, mix, prefix_sums, range_hashes, text_slices, words_of
 
 SHINGLE_WORDS = 5
@@ -246,8 +246,9 @@ def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
     """``documents`` without near duplicates: of each group the smallest id stays, and repeated rows once."""
     groups = near_duplicate_groups(documents)
     extra = groups.where("doc_id != component_id").select("doc_id").distinct()
+    documents, as_given = set_aside(documents, ["doc_id", "text"])
     single = documents.join(extra, "doc_id", "left_anti").withColumn("same_text", F.xxhash64("text"))
-    return single.dropDuplicates(["doc_id", "same_text"]).select(*documents.columns)
+    return single.dropDuplicates(["doc_id", "same_text"]).select(*as_given)
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

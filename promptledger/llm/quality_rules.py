@@ -1,8 +1,8 @@
 """Quality rules whose cutoffs are certified to reject few good documents.
 
-A rule rejects a text when a measure of it exceeds a cutoff. Cutoffs are learned per stratum from labelled
-holdout documents: only those count for which an exact binomial test shows that at most a given share of good
-documents is lost, at a confidence that holds for all strata and rules together.
+A rule rejects a text when a measure of it exceeds a cutoff. Each stratum has its own cutoffs. A part of the labelled
+documents chooses them, and the others certify them: an exact binomial test shows that all rules of a stratum together
+lose at most a given share of its good documents, at a confidence that holds for all strata at once.
 """
 
 from __future__ import annotations
@@ -19,6 +19,10 @@ RULES = ["symbols", "marks", "single_chars", "echoes", "dup_lines"]
 CUTOFFS = [c / 20 for c in range(1, 21)]
 MAX_FALSE_REJECTION = 0.02
 ERROR_RATE = 0.05
+#: One labelled document in four chooses cutoffs.
+CHOOSING_FOLDS = 4
+#: Cutoffs are certified as chosen or, failing that, loosened in this many steps.
+STEPS = 10
 BASE_WORDS = 10
 BASE_REPEAT_PERCENT = 20
 
@@ -37,50 +41,60 @@ def binomial_cdf(k: int, n: int, p: float) -> float:
     return min(total, 1.0)
 
 
-def certified_cutoffs(
-    labelled: DataFrame, limit: float = MAX_FALSE_REJECTION, error_rate: float = ERROR_RATE
-) -> DataFrame:
-    """The cutoff of each rule in each stratum: ``stratum`` and one column per rule, null where none holds.
+def chosen_cutoffs(labelled: DataFrame, limit: float) -> DataFrame:
+    """Per stratum the cutoff of each rule that best tells bad from good: ``of`` and a column per rule.
 
-    ``labelled`` has ``stratum``, ``good`` (boolean) and a column per rule. With k of n good documents above a
-    cutoff, it is certified if k or fewer would come up with probability at most ``error_rate`` / (strata x
-    rules) were the true share ``limit``. Cutoffs are tested from the highest down and k only grows on the way,
-    so testing many needs no further correction. Of the certified ones the cutoff that best tells bad from good
-    is taken, and none if it catches nothing. Fewer than about 310 good documents certify nothing.
+    A rule may lose its part of ``limit`` here. It has no cutoff (null) if none catches more bad than good documents.
     """
-    above = [
-        F.sum((F.col(rule) > cutoff).cast("long")).alias(f"{rule}_{round(100 * cutoff)}") for rule in RULES for cutoff in CUTOFFS
+    options = [
+        F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), (F.col(rule) > cutoff).alias("hit"))
+        for rule in RULES
+        for cutoff in CUTOFFS
     ]
-    counts = labelled.groupBy("stratum", "good").agg(F.count("*").alias("n"), *above)
-    options = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.col(f"{rule}_{round(100 * cutoff)}").alias("k"))
-                for rule in RULES
-                for cutoff in CUTOFFS
-            ]
-        )
-    ).alias("option")
-    tested = (
-        counts.select("stratum", "good", "n", options)
-        .groupBy("stratum", "option.rule", "option.cutoff")
-        .agg(
-            F.coalesce(F.sum(F.when(F.col("good"), F.col("n"))), F.lit(0)).alias("n"),
-            F.coalesce(F.sum(F.when(F.col("good"), F.col("option.k"))), F.lit(0)).alias("good_lost"),
-            F.coalesce(F.sum(F.when(~F.col("good"), F.col("option.k"))), F.lit(0)).alias("bad_caught"),
-        )
-    )
-    strata = counts.agg((F.count_distinct("stratum") + F.max(F.col("stratum").isNull().cast("int"))).alias("strata"))
-    chance = F.udf(lambda k, n: binomial_cdf(k, n, limit), "double")
-    gain = F.col("bad_caught") - F.col("good_lost")
-    return (
-        tested.crossJoin(F.broadcast(strata))
-        .where(chance("good_lost", "n") <= error_rate / (F.col("strata") * len(RULES)))
-        .where(gain > 0)
-        .groupBy("stratum")
-        .pivot("rule", RULES)
-        .agg(F.max_by("cutoff", F.struct(gain, "cutoff")))
+    tested = labelled.select("stratum", "good", F.explode(F.array(*options)).alias("option"))
+    hit, good = F.col("option.hit"), F.col("good")
+    counts = tested.groupBy("stratum", "option.rule", "option.cutoff").agg(
+        F.count_if(good).alias("n"), F.count_if(hit & good).alias("lost"), F.count_if(hit & ~good).alias("caught")
     )
+    gain = F.col("caught") - F.col("lost")
+    useful = counts.where((gain > 0) & (F.col("lost") <= limit / len(RULES) * F.col("n")))
+    best = useful.groupBy("stratum").pivot("rule", RULES).agg(F.max_by("cutoff", F.struct(gain, "cutoff")))
+    return best.withColumnRenamed("stratum", "of")
+
+
+def rejected(cutoffs: str, looser: int | Column = 0) -> Column:
+    """Whether any rule exceeds its cutoff in the struct ``cutoffs``, moved ``looser`` steps of ten towards 1."""
+    broken = F.lit(False)
+    for rule in RULES:
+        cutoff = F.col(f"{cutoffs}.{rule}")
+        broken = broken | F.coalesce(F.col(rule) > cutoff + (1 - cutoff) * looser / STEPS, F.lit(False))
+    return broken
+
+
+def certified_cutoffs(
+    labelled: DataFrame, limit: float = MAX_FALSE_REJECTION, error_rate: float = ERROR_RATE
+) -> DataFrame:
+    """Certified cutoffs: ``of`` (the stratum), ``cutoffs`` (one per rule, null if unused) and ``looser``, their steps.
+
+    ``labelled`` has ``doc_id``, ``stratum``, ``good`` (boolean) and a column per rule. Documents that chose the cutoffs
+    take no part in certifying them. If the rules of a stratum together reject k of n good documents, they are
+    certified if k or fewer would be rejected with probability at most ``error_rate`` / strata were the true share
+    ``limit``. The loosest cutoffs are tested first and k only grows on the way, so testing several steps needs no
+    further correction. A stratum without certified cutoffs has no row; with fewer than about 200 good documents
+    nothing is certified.
+    """
+    chooses = F.crc32(F.concat(F.lit("cutoffs:"), F.col("doc_id").cast("string"))) % CHOOSING_FOLDS == 0
+    chosen = chosen_cutoffs(labelled.where(chooses), limit).select("of", F.struct(*RULES).alias("cutoffs"))
+    chosen = staged(chosen, "chosen-cutoffs")
+    strata = max(chosen.count(), 1)
+    good = labelled.where(~chooses & F.col("good")).join(chosen, F.col("stratum").eqNullSafe(F.col("of")))
+    lost = F.array(*[F.count_if(rejected("cutoffs", step)) for step in range(STEPS)])
+    counts = good.groupBy("of", "cutoffs").agg(F.count("*").alias("n"), lost.alias("lost"))
+
+    def least_step(n, lost):
+        return next((step for step, k in enumerate(lost) if binomial_cdf(k, n, limit) <= error_rate / strata), None)
+
+    return counts.select("of", "cutoffs", F.udf(least_step, "int")("n", "lost").alias("looser")).where("looser IS NOT NULL")
 
 
 def base_failed() -> Column:
@@ -103,12 +117,8 @@ def apply_quality_rules(documents: DataFrame, labels: DataFrame, stratum: str =
     measured = counted.select("*", base_failed().alias("base_failed"), *[found[r].alias(r) for r in RULES])
     known = labels.where("quality IN (0, 1)").select("doc_id", (F.col("quality") == 1).alias("good"))
     cutoffs = staged(certified_cutoffs(measured.where("NOT base_failed").join(known, "doc_id")), "cutoffs")
-    cutoffs = cutoffs.select(F.col("stratum").alias("of"), *[F.col(r).alias(f"{r}_cutoff") for r in RULES])
-    broken = F.lit(False)
-    for rule in RULES:
-        broken = broken | F.coalesce(F.col(rule) > F.col(f"{rule}_cutoff"), F.lit(False))
     return measured.join(cutoffs, F.col("stratum").eqNullSafe(F.col("of")), "left").withColumn(
-        "kept", ~F.col("base_failed") & ~broken
+        "kept", ~F.col("base_failed") & ~rejected("cutoffs", F.col("looser"))
     )
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from promptledger.session import prepare_session, scratch_path
 
@@ -26,3 +27,10 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def set_aside(df: DataFrame, used: list[str]) -> tuple[DataFrame, list[Column]]:
+    """``df`` with all columns but ``used`` under names that clash with nothing, and what selects the old columns."""
+    aside = {name: name if name in used else f"aside_{i}" for i, name in enumerate(df.columns)}
+    renamed = df.select(*[F.col(f"`{name}`").alias(new) for name, new in aside.items()])
+    return renamed, [F.col(new).alias(name) for name, new in aside.items()]

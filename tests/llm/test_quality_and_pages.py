@@ -67,6 +67,31 @@ def test_certified_rules_catch_bad_texts_only(corpus):
     assert not any(r.kept for r in rows if r.doc_id >= 9000)
 
 
+def test_rules_of_a_stratum_together_keep_to_the_limit(spark):
+    """Each rule alone would lose few good documents, but all of them together more than allowed."""
+    staging.prepare(spark)
+
+    def labelled(seed):
+        rng, rows = random.Random(seed), []
+        for i in range(12_000):
+            good = i % 3 > 0
+            measures = [0.02] * len(quality_rules.RULES)
+            if rng.random() < (0.05 if good else 0.9):
+                measures[rng.randrange(len(measures))] = rng.choice([0.3, 0.6, 0.9])
+            rows.append((i, "ab"[i % 2], good, *measures))
+        return rows
+
+    schema = "doc_id bigint, stratum string, good boolean, " + ", ".join(f"{r} double" for r in quality_rules.RULES)
+    found = {r.of: r for r in quality_rules.certified_cutoffs(spark.createDataFrame(labelled(1), schema)).collect()}
+    lost, caught = {"a": 0, "b": 0}, 0
+    for _, stratum, good, *values in labelled(2):
+        cutoffs, looser = (found[stratum].cutoffs, found[stratum].looser) if stratum in found else ([None] * 5, 0)
+        hit = any(c is not None and v > c + (1 - c) * looser / 10 for c, v in zip(cutoffs, values))
+        lost[stratum] += hit and good
+        caught += hit and not good
+    assert all(n <= 0.02 * 4000 for n in lost.values()) and caught > 500
+
+
 def test_too_few_labels_certify_nothing(corpus):
     documents, labels, known = corpus
     rows = quality_rules.apply_quality_rules(documents, labels.where("doc_id < 100")).collect()

@@ -254,3 +254,15 @@ def test_empty_tables_give_no_rows(spark, vocabulary):
         phrase_fingerprints.fingerprint_documents(none),
     ]:
         assert result.count() == 0
+
+
+def test_stages_return_other_columns_as_given(spark):
+    names = ["same_text", "mix_words", "mix_finish", "mix_doc", "size", "target", "aside_3", "n_words", "n_removed"]
+    schema = "doc_id bigint, text string, source string, " + ", ".join(f"{name} string" for name in names)
+    texts = ["a b c d e f g", "h i j", " ".join(map(str, range(90))), "x " + " ".join(map(str, range(90)))]
+    rows = [(i, text, "s", *[f"{name}{i}" for name in names]) for i, text in enumerate(texts)]
+    documents = spark.createDataFrame(rows, schema)
+    for kept in (near_duplicates.keep_one_of_each_group(documents), mixing.mix_documents(documents)):
+        assert kept.columns == documents.columns
+        found = kept.collect()
+        assert found and all(tuple(r)[3:] == rows[r.doc_id][3:] for r in found)
