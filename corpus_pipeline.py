@@ -14,7 +14,7 @@ from promptledger.llm.near_duplicates import keep_one_of_each_group
 from promptledger.llm.packing import default_vocabulary, pack_documents
 from promptledger.llm.repeated_passages import remove_repeated_passages
 from promptledger.llm.rule_ensemble import keep_good_documents
-from promptledger.llm.staging import prepare, staged
+from promptledger.llm.staging import prepare, set_aside, staged
 
 
 def with_lengths(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -37,7 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take passages of 50 words and more out of all documents but the first that has them."""
     prepare(spark)
-    return with_lengths(remove_repeated_passages(docs), docs.columns)
+    texts, as_given = set_aside(docs, ["doc_id", "text"])
+    return with_lengths(remove_repeated_passages(texts).select(*as_given), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
