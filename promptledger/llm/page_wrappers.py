@@ -42,8 +42,12 @@ ASIDE_NAMES = set(
     "cookies disclaimer footer header login masthead menu nav navbar navigation newsletter notice popup promo related "
     "search share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
-#: Words that may stand beside those in a name, as in site-footer.
-PLACE_WORDS = set("bottom box global list main primary secondary section site top".split())
+#: Words that may stand beside those in a name, as in site-footer or comment-respond.
+PLACE_WORDS = set(
+    "area articles bar block bottom box button buttons container content form global group icons inner items left links "
+    "list main modal module outer overlay panel post posts primary respond reply right secondary section signup site slot "
+    "stories thread title top unit wrap wrapper".split()
+)
 #: Elements whose names tell how the page is laid out, as in <body class="has-sidebar">.
 HOLDERS = set("html body main article".split())
 LONGEST_GROUP = 6
@@ -76,8 +80,13 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
         yield TEXT, page[place:], ""
 
 
-def is_aside(tag: str, names: str) -> bool:
-    """Whether an element is set apart from the article by its tag or by one of its whole names."""
+def is_aside(tag: str, names: str, around: list[str]) -> bool:
+    """Whether an element is set apart from the article by its tag or by one of its whole names.
+
+    ``around`` lists the elements that it lies in. The header of an article is the article's own, with its title.
+    """
+    if tag == "header" and any(outer.partition(" ")[0] == "article" for outer in around):
+        return False
     if tag in ASIDE_ELEMENTS or tag in HOLDERS:
         return tag in ASIDE_ELEMENTS
     words = (set(filter(None, re.split(r"[^a-z]+", name))) for name in names.split())
@@ -180,14 +189,14 @@ def main_element(wrapper: list[list]) -> tuple[str, str]:
             if shape.startswith(GROUP):
                 walk(content, some | optional)
             elif shape == TEXT:
-                if not any(p.partition(" ")[0] in ASIDE_ELEMENTS for p, _ in path):
+                if not any(aside and p.partition(" ")[0] in ASIDE_ELEMENTS for p, aside in path):
                     asides = [depth for depth, (_, aside) in enumerate(path, 1) if aside]
                     texts.append((content is None or bool(some | optional), [p for p, _ in path], asides, size))
             elif shape.startswith("/"):
                 close(path, shape[1:])
             elif shape.split(" ")[0] not in TEXT_BLOCKS:
                 tag, _, names = shape.partition(" ")
-                path.append((shape, is_aside(tag, names)))
+                path.append((shape, is_aside(tag, names, [p for p, _ in path])))
 
     walk(wrapper, 0)
     differing = [text for text in texts if text[0]] or texts
@@ -236,7 +245,7 @@ def main_text(page: str, element: str, frame: str = "") -> str | None:
         if kind == "open":
             shape = f"{value} {names}".strip()
             at = f"{path[-1][2]}/{shape}" if path else shape
-            aside = is_aside(value, names) and not encloses(at, frame)
+            aside = is_aside(value, names, [p for p, _, _ in path]) and not encloses(at, frame)
             path.append((shape, aside or bool(path) and path[-1][1], at))
         elif kind == "close":
             close(path, value)

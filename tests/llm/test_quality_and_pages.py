@@ -211,3 +211,22 @@ def test_article_in_an_element_named_like_an_aside(page):
 def test_named_adverts_that_alone_differ_are_left_out():
     page = "<body><div class='ad'>Buy {0}</div><div class='c'><p>The same story on every page.</p></div></body>"
     assert main_texts(*(page.format(k) for k in range(3))) == ["The same story on every page."] * 3
+
+
+NAMES_WITHIN_ARTICLES = (
+    "comments-area post-comments comment-respond related-posts ad-container ad-slot share-buttons cookie-bar "
+    "newsletter-signup widget-area"
+)
+
+
+@pytest.mark.parametrize("name", NAMES_WITHIN_ARTICLES.split())
+def test_asides_within_an_article_are_left_out(name):
+    page = "<body><article><header><h1>Title {0}</h1></header><p>{1}</p><div class='" + name + "'><p>Other {0}</div></article></body>"
+    stories = [f"long story {k} " * 20 for k in range(3)]
+    found = main_texts(*(page.format(k, story) for k, story in enumerate(stories)))
+    assert found == [f"Title {k}\n{story.strip()}" for k, story in enumerate(stories)]
+
+
+def test_the_header_of_the_page_is_left_out():
+    page = "<body><header><h1>Site {0}</h1></header><article><p>Story {0}</p></article></body>"
+    assert main_texts(*(page.format(k) for k in range(3))) == [f"Story {k}" for k in range(3)]
