@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -32,6 +31,8 @@ WINDOW = 64
 #: From any state, edits of at most this cost lead to where another state's edits would.
 MOST_REGRET = 10
 IMPOSSIBLE = 1 << 40
+KNOWN_PATTERNS = 1 << 16
+_known: dict[tuple[str, int | None], list[int]] = {}
 
 REPAIRED = """conv_id bigint, place bigint, edit string, fault string, turn bigint, given_role string, role string,
 text string"""
@@ -44,8 +45,16 @@ def letter_bits(turns: int) -> int:
     return 3 * (3 * turns + 2)
 
 
-@lru_cache(maxsize=1 << 16)
 def cheapest_edits(codes: str, end: int | None) -> list[int]:
+    """:func:`least_weights`, remembered for patterns of turns that come again."""
+    if (codes, end) not in _known:
+        if len(_known) >= KNOWN_PATTERNS:
+            _known.clear()
+        _known[codes, end] = least_weights(codes, end)
+    return _known[codes, end]
+
+
+def least_weights(codes: str, end: int | None) -> list[int]:
     """Per starting state, the least weight of edits that lead over ``codes`` to state ``end`` (None: a whole
     conversation).
 
