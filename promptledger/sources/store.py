@@ -15,7 +15,7 @@ from __future__ import annotations
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from promptledger.schemas import LOG_COLUMNS, REQUEST_LOGS_SCHEMA, STORE_SCHEMA
@@ -123,12 +123,13 @@ def write_rows(rows: DataFrame, path: str, folder: str, partition_columns: list[
     Rows are range-partitioned on (log_date, created_at), so each task writes a contiguous stretch of days and a busy
     day is split across tasks instead of landing in one.
     """
-    spark = rows.sparkSession
     folder = f"{folder}/write={uuid.uuid4().hex}"
-    rows.repartitionByRange("log_date", "created_at").write.partitionBy(*partition_columns).parquet(f"{path}/{folder}")
-    ids = spark.read.schema("id long").parquet(f"{path}/{folder}")
-    count, highest = ids.agg(F.count(F.lit(1)), F.max("id")).first()
-    return [Write(folder, batch_id, count, highest, [])] if count else []
+    written = Observation()
+    rows = rows.repartitionByRange("log_date", "created_at")
+    rows = rows.observe(written, F.count(F.lit(1)).alias("log_rows"), F.max("id").alias("highest_id"))
+    rows.write.partitionBy(*partition_columns).parquet(f"{path}/{folder}")
+    found = written.get
+    return [Write(folder, batch_id, found["log_rows"], found["highest_id"], [])] if found.get("log_rows") else []
 
 
 def append_logs(records: DataFrame, path: str, batch_id: str) -> DataFrame:
