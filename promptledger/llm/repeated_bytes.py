@@ -1,13 +1,15 @@
 """Removal of long byte strings that occur more than once, by enhanced suffix arrays.
 
-Texts that share content meet in one task. There the suffixes are sorted to the depth of the minimum length, and a
-scan of neighbours with a common prefix that long gives the intervals of suffixes that agree: the occurrences of one
-repeated string, all of them and not just neighbours.
+Texts that share content meet in one task. There the suffixes are sorted and the common prefixes of neighbours
+measured. A scan with a stack walks the tree of intervals that these prefixes span; an interval whose suffixes follow
+different bytes is a maximal repeat, and holds all of its occurrences. Bytes in a maximal repeat of the minimum length
+are what is removed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,36 +24,85 @@ REPEAT_BYTES = 400
 ANCHOR_BYTES = 64
 
 
-def suffix_intervals(blocks: list, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes of at least ``length`` bytes in order, and the interval each belongs to.
-
-    Suffixes of one interval share their first ``length`` bytes. Places count through all blocks end to end.
-    """
-    counts = np.array([len(b) for b in blocks])
-    firsts = np.cumsum(counts) - counts
-    data = np.concatenate([*blocks, np.zeros(1, np.uint8)])
-    places = np.concatenate([np.arange(f, f + n - length + 1) for f, n in zip(firsts, counts)])
-    # A closing 0xFF keeps trailing zero bytes significant in comparisons.
-    keys = np.full((len(places), length + 1), 0xFF, np.uint8)
-    keys[:, :length] = as_strided(data, (len(data) - length + 1, length), (1, 1))[places]
-    keys = keys.view(f"S{length + 1}").ravel()
-    order = np.argsort(keys, kind="stable")
-    agree = np.zeros(len(order), bool)
-    agree[1:] = keys[order][1:] == keys[order][:-1]
-    return places[order], np.cumsum(~agree) - 1
+class SuffixArray(NamedTuple):
+    """Suffixes of several blocks in order: block and start of each, the length of the prefix it shares with the
+    suffix before it, and the byte it follows (-1 at the start of a block)."""
+
+    block: np.ndarray
+    start: np.ndarray
+    shared: np.ndarray
+    before: np.ndarray
+
+
+class Repeat(NamedTuple):
+    """A string that can't be extended to either side without losing an occurrence, and where it occurs."""
+
+    size: int
+    blocks: np.ndarray
+    starts: np.ndarray
+
+
+#: Suffixes whose common prefixes are measured at once.
+SUFFIX_ROWS = 1 << 14
+
+
+def suffix_array(blocks: list, length: int) -> SuffixArray:
+    """The suffixes of ``length`` bytes or more. Blocks are UTF-8, which has no byte 0xFF."""
+    sizes = np.array([len(b) for b in blocks])
+    longest = int(sizes.max())
+    # Zeros end a block, so bytes count from 1.
+    data = np.zeros((len(blocks), 2 * longest), np.uint8)
+    for row, block in zip(data, blocks):
+        row[: len(block)] = block + np.uint8(1)
+    counts = np.maximum(sizes - length + 1, 0)
+    block = np.repeat(np.arange(len(blocks)), counts)
+    start = np.arange(len(block)) - np.repeat(np.cumsum(counts) - counts, counts)
+    suffixes = as_strided(data, (len(blocks), longest, longest), (2 * longest, 1, 1))
+    order = np.argsort(suffixes[block, start].view(f"S{longest}").ravel(), kind="stable")
+    block, start = block[order], start[order]
+    left = sizes[block] - start
+    shared = np.zeros(len(order), np.int64)
+    for low in range(1, len(order), SUFFIX_ROWS):
+        rows = slice(low - 1, low + SUFFIX_ROWS)
+        texts = suffixes[block[rows], start[rows]]
+        differ = texts[1:] != texts[:-1]
+        until = np.where(differ.any(axis=1), differ.argmax(axis=1), longest)
+        shared[low : low + SUFFIX_ROWS] = np.minimum(until, left[rows][1:])
+    before = np.where(start > 0, data[block, start - 1].astype(np.int64), -1)
+    return SuffixArray(block, start, shared, before)
+
+
+def maximal_repeats(blocks: list, length: int) -> Iterator[Repeat]:
+    """Every maximal repeat of ``length`` bytes or more in ``blocks``, longer ones before those they contain."""
+    suffixes = suffix_array(blocks, length)
+    shared = np.append(np.where(suffixes.shared >= length, suffixes.shared, 0), 0).tolist()
+    before = suffixes.before.tolist()
+    # Open intervals: size of the common prefix, first suffix, and the byte before all of them (-1 if they differ).
+    tree: list[list[int]] = []
+    for i in range(1, len(shared)):
+        first, byte = i - 1, before[i - 1]
+        while tree and tree[-1][0] > shared[i]:
+            size, first, known = tree.pop()
+            byte = known if known == byte else -1
+            if byte < 0:
+                yield Repeat(size, suffixes.block[first:i], suffixes.start[first:i])
+        if tree and tree[-1][0] == shared[i]:
+            tree[-1][2] = byte if byte == tree[-1][2] else -1
+        elif shared[i]:
+            tree.append([shared[i], first, byte])
 
 
 def repeats_anywhere(length: int):
-    """Compare the blocks of one anchor: the windows that lie in an interval of two suffixes or more."""
+    """Compare the blocks of one anchor: the windows that lie in a maximal repeat."""
 
     def compare(_: np.ndarray, blocks: list) -> Iterator[np.ndarray]:
-        places, interval = suffix_intervals(blocks, length)
-        places = np.sort(places[np.bincount(interval)[interval] > 1])
-        first = 0
-        for block in blocks:
-            low, high = np.searchsorted(places, [first, first + len(block)])
-            yield places[low:high] - first
-            first += len(block)
+        reach = np.zeros((len(blocks), max(map(len, blocks)) + 1), np.int64)
+        for repeat in maximal_repeats(blocks, length):
+            known = reach[repeat.blocks, repeat.starts]
+            reach[repeat.blocks, repeat.starts] = np.maximum(known, repeat.size - length + 1)
+        ends = np.where(reach > 0, np.arange(reach.shape[1]) + reach, 0)
+        for end in np.maximum.accumulate(ends, axis=1):
+            yield np.flatnonzero(end > np.arange(len(end)))
 
     return compare
 

@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from promptledger.llm.staging import staged
 from promptledger.llm.text_arrays import Texts, mix, prefix_sums, range_hashes, text_slices
 
-INDEX_BITS = 28
+#: A text has less than two billion bytes, so that every place fits.
+INDEX_BITS = 31
+#: Places of windows are 32-bit numbers in the byte order of Spark's ``hex``.
+PLACES = np.dtype(">i4")
 
 
 class Runs(NamedTuple):
@@ -70,7 +73,7 @@ def runs_of(codes: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> R
     return Runs(document[start], start - offsets[document[start]], stop - start, grams[place], content)
 
 
-#: Blocks around one anchor that a task compares by content; more are spread by the hash of their windows.
+#: Blocks around one anchor that a task compares by content; windows of more are counted by Spark.
 GROUP_BLOCKS = 512
 
 
@@ -125,7 +128,7 @@ def find_runs(documents: DataFrame, symbols: Symbols) -> DataFrame:
 
 
 def cut_blocks(documents: DataFrame, symbols: Symbols) -> DataFrame:
-    """The symbols of every requested run (``wanted``), or its window hashes where the anchor has many blocks."""
+    """The symbols of every requested run (``wanted``), or its window hashes where the anchor is ``crowded``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,82 +140,79 @@ def cut_blocks(documents: DataFrame, symbols: Symbols) -> DataFrame:
                 for k in range(len(offsets) - 1):
                     for run in wanted[texts.first + k].as_py():
                         first = offsets[k] + run["start"]
-                        stop = first + run["count"] + symbols.length - 1
                         key = (run["anchor"], run["content"], ids[texts.first + k])
-                        if run["parts"] == 1:
-                            rows.append((*key, 0, codes[first:stop].tobytes(), None))
+                        if not run["crowded"]:
+                            rows.append((*key, codes[first : first + run["count"] + symbols.length - 1].tobytes(), None))
                             continue
                         sums = prefix_sums(codes.astype(np.uint64)) if sums is None else sums
                         starts = np.arange(first, first + run["count"])
-                        windows = range_hashes(sums, starts, starts + symbols.length)
-                        part = windows % np.uint64(run["parts"])
-                        for p in np.unique(part).tolist():
-                            places = np.flatnonzero(part == p)
-                            rows.append((*key, p, windows[places].tobytes(), places.astype(np.int32).tobytes()))
-                columns = list(zip(*rows)) or [[]] * 6
-                types = [pa.int64()] * 3 + [pa.int32(), pa.binary(), pa.binary()]
-                names = ["anchor", "content", "doc_id", "part", "symbols", "places"]
+                        rows.append((*key, None, range_hashes(sums, starts, starts + symbols.length).view(np.int64)))
+                columns = list(zip(*rows)) or [[]] * 5
+                types = [pa.int64()] * 3 + [pa.binary(), pa.list_(pa.int64())]
+                names = ["anchor", "content", "doc_id", "symbols", "windows"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    schema = "anchor bigint, content bigint, doc_id bigint, part int, symbols binary, places binary"
+    schema = "anchor bigint, content bigint, doc_id bigint, symbols binary, windows array<bigint>"
     return documents.mapInArrow(cut, schema)
 
 
-def seen_before(doc_ids: np.ndarray, hashes: np.ndarray, everywhere: bool) -> np.ndarray:
-    """Which windows also occur in a smaller document or, with ``everywhere``, anywhere else."""
-    order = np.lexsort((doc_ids, hashes))
-    fresh = np.ones(len(order), bool)
-    fresh[1:] = hashes[order][1:] != hashes[order][:-1]
-    group = np.cumsum(fresh) - 1
-    sorted_ids = doc_ids[order]
-    found = np.bincount(group)[group] > 1 if everywhere else sorted_ids > sorted_ids[fresh][group]
-    covered = np.zeros(len(order), bool)
-    covered[order] = found
-    return covered
-
-
-def compare_blocks(blocks: DataFrame, symbols: Symbols, compare: Callable, everywhere: bool) -> DataFrame:
-    """The windows of each block that its anchor's other blocks repeat: places in the block, as 32-bit numbers.
+def compare_blocks(blocks: DataFrame, symbols: Symbols, compare: Callable) -> DataFrame:
+    """The windows of each block that its anchor's other blocks repeat: ``places`` in the block.
 
     ``compare(doc_ids, blocks)`` yields the repeated places of each block of one anchor, given in the order of
     ``doc_id``.
     """
     dtype = np.uint8 if symbols.width == 1 else np.uint64
 
-    def settle(key: tuple, rows: list) -> Iterator[tuple]:
+    def settle(rows: list) -> Iterator[tuple]:
         ids = np.array([r[2] for r in rows], np.int64)
-        if rows[0][5] is None:
-            found = compare(ids, [np.frombuffer(r[4], dtype) for r in rows])
-        else:
-            hashes = [np.frombuffer(r[4], np.uint64) for r in rows]
-            counts = [len(h) for h in hashes]
-            covered = seen_before(np.repeat(ids, counts), np.concatenate(hashes), everywhere)
-            places = [np.frombuffer(r[5], np.int32) for r in rows]
-            found = (p[c] for p, c in zip(places, np.split(covered, np.cumsum(counts)[:-1])))
-        for row, places in zip(rows, found):
+        for row, places in zip(rows, compare(ids, [np.frombuffer(r[3], dtype) for r in rows])):
             if len(places):
-                yield row[0], row[1], np.asarray(places, np.int32).tobytes()
+                yield row[0], row[1], np.asarray(places, PLACES).tobytes()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def table(found: list) -> pa.RecordBatch:
             columns = list(zip(*found)) or [[]] * 3
             types = [pa.int64(), pa.int64(), pa.binary()]
-            names = ["anchor", "content", "repeated"]
+            names = ["anchor", "content", "places"]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-        key, rows = None, []
+        rows = []
         for batch in batches:
             found = []
             for row in zip(*(column.to_pylist() for column in batch.columns)):
-                if (row[0], row[3]) != key:
-                    found += settle(key, rows) if len(rows) > 1 else []
-                    key, rows = (row[0], row[3]), []
+                if rows and row[0] != rows[0][0]:
+                    found += settle(rows) if len(rows) > 1 else []
+                    rows = []
                 rows.append(row)
             yield table(found)
-        yield table(list(settle(key, rows)) if len(rows) > 1 else [])
+        yield table(list(settle(rows)) if len(rows) > 1 else [])
+
+    by_anchor = blocks.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "content")
+    return by_anchor.select("anchor", "content", "doc_id", "symbols").mapInArrow(
+        scan, "anchor bigint, content bigint, places binary"
+    )
 
-    by_anchor = blocks.repartition("anchor", "part").sortWithinPartitions("anchor", "part", "doc_id", "content")
-    return by_anchor.mapInArrow(scan, "anchor bigint, content bigint, repeated binary")
+
+def count_windows(blocks: DataFrame, everywhere: bool) -> DataFrame:
+    """What ``compare_blocks`` finds, for anchors with any number of blocks, from the hashes of their windows.
+
+    Carriers of one window are counted before they are shuffled and never gathered in one task.
+    """
+    windows = blocks.select("anchor", "content", "doc_id", F.posexplode("windows").alias("place", "window"))
+    first, last = F.min("doc_id"), F.max("doc_id")
+    repeated = (
+        windows.groupBy("anchor", "window")
+        .agg(first.alias("first_doc"), (F.count("*") > 1 if everywhere else first < last).alias("again"))
+        .where("again")
+        .select("anchor", "window", "first_doc")
+    )
+    # Written first, as only a join of two plain exchanges can split the carriers of one window.
+    found = windows.join(staged(repeated, "repeated-windows"), ["anchor", "window"])
+    if not everywhere:
+        found = found.where("first_doc < doc_id")
+    places = F.unhex(F.array_join(F.collect_list(F.lpad(F.hex("place"), 8, "0")), ""))
+    return found.groupBy("anchor", "content").agg(places.alias("places"))
 
 
 def repeated_ranges(documents: DataFrame, symbols: Symbols, compare: Callable, everywhere: bool) -> DataFrame:
@@ -246,17 +246,18 @@ def repeated_ranges(documents: DataFrame, symbols: Symbols, compare: Callable, e
         shared.groupBy("anchor", "content", "mixed").agg(times.alias("n"), first), "blocks"
     )
     mixed = blocks.where("mixed")
-    parts = mixed.groupBy("anchor").agg(F.ceil(F.count("*") / GROUP_BLOCKS).alias("parts"))
+    crowds = mixed.groupBy("anchor").agg((F.count("*") > GROUP_BLOCKS).alias("crowded"))
     wanted = (
-        mixed.join(parts, "anchor")
+        mixed.join(crowds, "anchor")
         .groupBy(F.col("first.row_id").alias("row_id"))
-        .agg(F.collect_list(F.struct("first.start", "first.count", "anchor", "content", "parts")).alias("wanted"))
+        .agg(F.collect_list(F.struct("first.start", "first.count", "anchor", "content", "crowded")).alias("wanted"))
     )
     texts = numbered.join(wanted.hint("merge"), "row_id").dropDuplicates(["row_id"]).select("doc_id", "text", "wanted")
-    compared = compare_blocks(cut_blocks(texts, symbols), symbols, compare, everywhere)
-    places = F.array_agg("repeated").alias("places")
+    pieces = staged(cut_blocks(texts, symbols), "cut-blocks")
+    compared = compare_blocks(pieces.where("symbols IS NOT NULL"), symbols, compare)
+    counted = count_windows(pieces.where("windows IS NOT NULL"), everywhere)
     settled = blocks.select("anchor", "content", "n", F.col("first.doc_id").alias("first_doc")).join(
-        compared.groupBy("anchor", "content").agg(places), ["anchor", "content"], "left"
+        compared.union(counted), ["anchor", "content"], "left"
     )
     whole = F.col("n") > 1 if everywhere else F.col("first_doc") < F.col("doc_id")
     settled = staged(settled, "settled-blocks")
@@ -278,8 +279,8 @@ def covered_symbols(marks: list | None, count: int, length: int) -> np.ndarray:
         if mark["places"] is None:
             np.add.at(change, starts, 1)
             np.add.at(change, starts + mark["count"] + length - 1, -1)
-        for places in mark["places"] or ():
-            windows = np.add.outer(starts, np.frombuffer(places, np.int32)).ravel()
+        else:
+            windows = np.add.outer(starts, np.frombuffer(mark["places"], PLACES)).ravel()
             np.add.at(change, windows, 1)
             np.add.at(change, windows + length, -1)
     return np.cumsum(change[:-1]) > 0

@@ -213,6 +213,33 @@ def test_repeated_bytes_match_all_strings(documents, rows, group_blocks, monkeyp
     assert Counter((r.doc_id, r.n_bytes, n, len(r.spans), bytes(r.kept)) for r, n in zip(found, removed)) == expected
 
 
+def diverse(symbols):
+    """Whether not all occurrences have the same neighbour; a text's edge (None) equals nothing."""
+    return None in symbols or len(set(symbols)) > 1
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_maximal_repeats_have_all_occurrences(seed):
+    rng = random.Random(seed)
+    texts = [bytes(rng.choices(b"\x00ab"[seed % 2 :], k=rng.randint(1, 40))) for _ in range(rng.randint(1, 6))]
+    texts.append(texts[0][1:])
+    places = defaultdict(set)
+    for i, text in enumerate(texts):
+        for a in range(len(text)):
+            for b in range(a + 3, len(text) + 1):
+                places[text[a:b]].add((i, a))
+    expected = set()
+    for repeat, found in places.items():
+        before = [texts[i][a - 1] if a else None for i, a in found]
+        after = [(texts[i][a + len(repeat) :] or [None])[0] for i, a in found]
+        if len(found) > 1 and diverse(before) and diverse(after):
+            expected.add((len(repeat), frozenset(found)))
+    blocks = [repeated_bytes.np.frombuffer(t, "u1") for t in texts]
+    repeats = list(repeated_bytes.maximal_repeats(blocks, 3))
+    assert len(repeats) == len(expected)
+    assert {(r.size, frozenset(zip(r.blocks.tolist(), r.starts.tolist()))) for r in repeats} == expected
+
+
 def test_fingerprints_of_edited_texts(documents, rows):
     order = sorted(((r[0], r[1] or "") for r in rows))
     found = sorted(phrase_fingerprints.fingerprint_documents(documents).collect(), key=lambda r: (r.doc_id, r.n_chars))
