@@ -125,11 +125,17 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
+def estimates(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Estimated similarity of sets by their registers, row by row, less chance collisions."""
+    return ((a == b).mean(axis=1) - CHANCE_MATCH) / (1 - CHANCE_MATCH)
+
+
 def links_within(ids: list, sides: list, sets: list, registers: np.ndarray, percent: int) -> Iterator[tuple]:
     """Confirmed links that join up every pair of similar documents of one group.
 
-    Pairs that are joined already are passed over. ``sides`` tells the two blocks of a large group apart:
-    with both present only pairs across them are compared.
+    Neighbours in the order of each band are joined first, which takes time in proportion to the group and joins
+    most of a group of edited copies. Then only documents that are still apart are compared, each with all others.
+    ``sides`` tells the two blocks of a large group apart: with both present, pairs within one are left to its own task.
     """
     parent = list(range(len(ids)))
 
@@ -139,21 +145,42 @@ def links_within(ids: list, sides: list, sets: list, registers: np.ndarray, perc
             x = parent[x]
         return x
 
-    across = len(set(sides)) > 1
+    def join(i: int, j: int) -> bool:
+        a, b = root(i), root(j)
+        if a == b or not similar(sets[i], sets[j], percent):
+            return False
+        parent[a] = b
+        return True
+
     share = percent / 100
     least = share - 5 * np.sqrt(share * (1 - share) / REGISTERS)
-    for i in range(1, len(ids)):
-        match = (registers[:i] == registers[i]).mean(axis=1)
-        estimate = (match - CHANCE_MATCH) / (1 - CHANCE_MATCH)
-        near = np.flatnonzero(estimate >= least)
-        for j in near[np.argsort(-estimate[near], kind="stable")].tolist():
-            if across and sides[i] == sides[j]:
-                continue
-            a, b = root(i), root(j)
-            if a != b and similar(sets[i], sets[j], percent):
-                parent[a] = b
+    for keys in band_keys(registers).T:
+        order = np.argsort(keys, kind="stable")
+        a, b = order[:-1], order[1:]
+        met = keys[a] == keys[b]
+        a, b = a[met], b[met]
+        near = estimates(registers[a], registers[b]) >= least
+        for i, j in zip(a[near].tolist(), b[near].tolist()):
+            if join(i, j):
                 yield ids[i], ids[j]
 
+    roots = np.array([root(i) for i in range(len(ids))])
+    sizes = np.bincount(roots, minlength=len(ids))[roots]
+    order = np.lexsort((roots, -sizes))
+    groups = np.split(order, np.flatnonzero(np.diff(roots[order])) + 1)
+    side, across = np.array(sides), len(set(sides)) > 1
+    first = 0
+    for group in groups:
+        earlier = order[:first]
+        first += len(group)
+        for i in group.tolist() if len(earlier) else ():
+            others = earlier[side[earlier] != side[i]] if across else earlier
+            estimate = estimates(registers[others], registers[i])
+            near = np.flatnonzero(estimate >= least)
+            for j in others[near[np.argsort(-estimate[near], kind="stable")]].tolist():
+                if join(i, j):
+                    yield ids[i], ids[j]
+
 
 def confirmed_links(candidates: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links between documents of the same ``task`` (sorted together), confirmed on their full sets."""

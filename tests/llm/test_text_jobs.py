@@ -166,6 +166,29 @@ def test_near_duplicates_match_all_pairs(documents, rows, size, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == near_groups(rows, size, 80)
 
 
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_links_join_all_similar_sets_of_a_group(blocks):
+    rng = random.Random(blocks)
+    np = near_duplicates.np
+    sets = []
+    while len(sets) < 300:
+        known = rng.choice(sets) if sets and rng.random() < 0.8 else rng.sample(range(1, 2**62), 40)
+        sets.append([rng.randrange(2**62) if rng.random() < rng.choice([0.02, 0.2]) else x for x in known])
+    sides = [rng.randrange(blocks) for _ in sets]
+    hashes = [np.unique(near_duplicates.mix(np.array(x, np.uint64))) for x in sets]
+    offsets = np.cumsum([0, *map(len, hashes)])
+    registers = near_duplicates.registers_of(np.concatenate(hashes), offsets)
+    links = list(near_duplicates.links_within(list(range(300)), sides, hashes, registers, 80))
+    group = list(range(300))
+    for a, b in links:
+        assert near_duplicates.similar(hashes[a], hashes[b], 80)
+        group = [group[a] if g == group[b] else g for g in group]
+    for b in range(300):
+        for a in range(b):
+            if (blocks == 1 or sides[a] != sides[b]) and near_duplicates.similar(hashes[a], hashes[b], 80):
+                assert group[a] == group[b]
+
+
 def test_one_document_of_each_group_stays(documents, rows):
     kept = near_duplicates.keep_one_of_each_group(documents)
     assert kept.columns == documents.columns
