@@ -127,6 +127,32 @@ def find_runs(documents: DataFrame, symbols: Symbols) -> DataFrame:
     return documents.mapInArrow(scan, schema)
 
 
+#: Neighbouring windows of a crowded anchor that are first looked up by what they have in common.
+SPAN_WINDOWS = 16
+
+
+def window_spans(sums: np.ndarray, first: int, run: dict, symbols: Symbols) -> list[dict]:
+    """The windows of a run from ``first``, in spans that lie alike around the anchor.
+
+    ``core`` is the hash of the symbols that all windows of a span have in common, also those that another run has
+    there and this one hasn't. A window can only repeat where its core does.
+    """
+    step = min(SPAN_WINDOWS, symbols.length // 2)
+    starts = np.arange(first, first + run["count"])
+    windows = range_hashes(sums, starts, starts + symbols.length).view(np.int64)
+    grams = np.arange(first, first + symbols.length - symbols.gram + 1)
+    found = range_hashes(sums, grams, grams + symbols.gram).view(np.int64) == run["anchor"]
+    anchor = int(grams[found.argmax()])
+    span = (anchor - starts) // step
+    edges = np.concatenate([[0], np.flatnonzero(np.diff(span)) + 1, [len(span)]])
+    latest = anchor - span[edges[:-1]] * step
+    cores = range_hashes(sums, latest, latest - step + 1 + symbols.length).view(np.int64)
+    return [
+        {"core": core, "start": a, "windows": windows[a:b]}
+        for core, a, b in zip(cores.tolist(), edges[:-1].tolist(), edges[1:].tolist())
+    ]
+
+
 def cut_blocks(documents: DataFrame, symbols: Symbols) -> DataFrame:
     """The symbols of every requested run (``wanted``), or its window hashes where the anchor is ``crowded``."""
 
@@ -145,15 +171,15 @@ def cut_blocks(documents: DataFrame, symbols: Symbols) -> DataFrame:
                             rows.append((*key, codes[first : first + run["count"] + symbols.length - 1].tobytes(), None))
                             continue
                         sums = prefix_sums(codes.astype(np.uint64)) if sums is None else sums
-                        starts = np.arange(first, first + run["count"])
-                        rows.append((*key, None, range_hashes(sums, starts, starts + symbols.length).view(np.int64)))
+                        rows.append((*key, None, window_spans(sums, first, run, symbols)))
                 columns = list(zip(*rows)) or [[]] * 5
-                types = [pa.int64()] * 3 + [pa.binary(), pa.list_(pa.int64())]
-                names = ["anchor", "content", "doc_id", "symbols", "windows"]
+                span = pa.struct([("core", pa.int64()), ("start", pa.int32()), ("windows", pa.list_(pa.int64()))])
+                types = [pa.int64()] * 3 + [pa.binary(), pa.list_(span)]
+                names = ["anchor", "content", "doc_id", "symbols", "spans"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    schema = "anchor bigint, content bigint, doc_id bigint, symbols binary, windows array<bigint>"
-    return documents.mapInArrow(cut, schema)
+    spans = "array<struct<core: bigint, start: int, windows: array<bigint>>>"
+    return documents.mapInArrow(cut, f"anchor bigint, content bigint, doc_id bigint, symbols binary, spans {spans}")
 
 
 def compare_blocks(blocks: DataFrame, symbols: Symbols, compare: Callable) -> DataFrame:
@@ -194,25 +220,32 @@ def compare_blocks(blocks: DataFrame, symbols: Symbols, compare: Callable) -> Da
     )
 
 
-def count_windows(blocks: DataFrame, everywhere: bool) -> DataFrame:
-    """What ``compare_blocks`` finds, for anchors with any number of blocks, from the hashes of their windows.
+def with_repeats(rows: DataFrame, key: str, everywhere: bool) -> DataFrame:
+    """The rows whose (``anchor``, ``key``) another row has too, or one of a smaller document.
 
-    Carriers of one window are counted before they are shuffled and never gathered in one task.
+    Rows are counted before they are shuffled, so that no task gathers those of a common key.
     """
-    windows = blocks.select("anchor", "content", "doc_id", F.posexplode("windows").alias("place", "window"))
     first, last = F.min("doc_id"), F.max("doc_id")
     repeated = (
-        windows.groupBy("anchor", "window")
+        rows.groupBy("anchor", key)
         .agg(first.alias("first_doc"), (F.count("*") > 1 if everywhere else first < last).alias("again"))
         .where("again")
-        .select("anchor", "window", "first_doc")
+        .select("anchor", key, "first_doc")
     )
-    # Written first, as only a join of two plain exchanges can split the carriers of one window.
-    found = windows.join(staged(repeated, "repeated-windows"), ["anchor", "window"])
-    if not everywhere:
-        found = found.where("first_doc < doc_id")
-    places = F.unhex(F.array_join(F.collect_list(F.lpad(F.hex("place"), 8, "0")), ""))
-    return found.groupBy("anchor", "content").agg(places.alias("places"))
+    # Written first, as only a join of two plain exchanges can split the rows of one key.
+    found = rows.join(staged(repeated, f"repeated-{key}"), ["anchor", key])
+    return (found if everywhere else found.where("first_doc < doc_id")).drop("first_doc")
+
+
+def count_windows(blocks: DataFrame, everywhere: bool) -> DataFrame:
+    """What ``compare_blocks`` finds, for anchors with any number of blocks, from the hashes of their windows."""
+    spans = blocks.select("anchor", "content", "doc_id", F.inline("spans"))
+    # The first document of a repeat is needed to find the others, so spans are kept wherever they repeat.
+    shared = with_repeats(spans, "core", everywhere=True)
+    windows = shared.select("anchor", "content", "doc_id", "start", F.posexplode("windows").alias("pos", "window"))
+    found = with_repeats(windows, "window", everywhere)
+    place = F.lpad(F.hex(F.col("start") + F.col("pos")), 8, "0")
+    return found.groupBy("anchor", "content").agg(F.unhex(F.array_join(F.collect_list(place), "")).alias("places"))
 
 
 def repeated_ranges(documents: DataFrame, symbols: Symbols, compare: Callable, everywhere: bool) -> DataFrame:
@@ -255,7 +288,7 @@ def repeated_ranges(documents: DataFrame, symbols: Symbols, compare: Callable, e
     texts = numbered.join(wanted.hint("merge"), "row_id").dropDuplicates(["row_id"]).select("doc_id", "text", "wanted")
     pieces = staged(cut_blocks(texts, symbols), "cut-blocks")
     compared = compare_blocks(pieces.where("symbols IS NOT NULL"), symbols, compare)
-    counted = count_windows(pieces.where("windows IS NOT NULL"), everywhere)
+    counted = count_windows(pieces.where("spans IS NOT NULL"), everywhere)
     settled = blocks.select("anchor", "content", "n", F.col("first.doc_id").alias("first_doc")).join(
         compared.union(counted), ["anchor", "content"], "left"
     )
