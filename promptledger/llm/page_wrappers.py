@@ -171,7 +171,52 @@ def align(wrapper: list[list], page: list[list]) -> list[list]:
             aligned += merge(wrapper[a0:a1], page[b0:b1])
         else:
             aligned += [[shape, 1, content, size] for shape, _, content, size in wrapper[a0:a1] + page[b0:b1]]
-    return aligned
+    return condense(aligned)
+
+
+def condense(items: list[list]) -> list[list]:
+    """Merge optional items of one shape and element that fill the same gap between fixed items.
+
+    Without this, each irregular page would add its own items to a wrapper. Every text keeps its path of elements.
+    """
+    condensed: list[list] = []
+    path: list[tuple] = [(None, {})]  # the gap and its open elements: (item, what it holds by shape)
+
+    def end_gap() -> None:
+        unclosed = set(map(id, path))
+        todo = path[:1]
+        while todo:
+            node = todo.pop()
+            item, held = node
+            if item:
+                condensed.append(item)
+            if held is not None:
+                if id(node) not in unclosed:
+                    todo.append((["/" + item[0].partition(" ")[0], 1, None, 0], None))
+                todo += sorted(reversed(held.values()), key=lambda inner: id(inner) not in unclosed)
+        path[:] = [(None, {})]
+
+    for item in items:
+        shape, optional = item[:2]
+        if optional and shape.startswith("/"):
+            depth = next((d for d in range(len(path) - 1, 0, -1) if path[d][0][0].partition(" ")[0] == shape[1:]), 0)
+            if depth:
+                del path[depth:]
+                continue
+        if not optional or shape.startswith("/"):
+            end_gap()
+            condensed.append(item)
+            continue
+        siblings = path[-1][1]
+        if shape in siblings:
+            siblings[shape][0][:] = merge([siblings[shape][0]], [item])[0]
+        else:
+            leaf = shape == TEXT or shape.startswith(GROUP) or shape in TEXT_BLOCKS
+            siblings[shape] = (list(item), None if leaf else {})
+        if siblings[shape][1] is not None:
+            path.append(siblings[shape])
+    end_gap()
+    return condensed
 
 
 def main_element(wrapper: list[list]) -> tuple[str, str]:

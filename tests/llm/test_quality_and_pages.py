@@ -154,6 +154,32 @@ def test_wrapper_generalises_pages():
     assert wrapper[2][2] is None and not any(item[1] for item in wrapper)
 
 
+def test_wrappers_of_irregular_pages_stop_growing():
+    """Made-up articles whose blocks come in any order, so that hardly two pages have the same sequence of tags."""
+    blocks = ["<p>{}</p>", "<ul><li>{}</ul>", "<blockquote>{}</blockquote>", "<h2>{}</h2>", "<div class='figure'><p>{}</p></div>"]
+    draw = random.Random(5)
+    wrapper, sizes = None, []
+    for page in range(120):
+        body = "".join(draw.choice(blocks).format(f"text {page} {k}") for k in range(40))
+        page = f"<body><nav>Menu</nav><article><h1>Title {page}</h1>{body}</article><div class='end'>Imprint</div></body>"
+        items = page_wrappers.page_items(page)
+        wrapper = page_wrappers.align(wrapper, items) if wrapper else items
+        sizes.append(len(wrapper))
+    assert max(sizes[20:]) <= 2 * max(sizes[:20])
+    assert page_wrappers.main_element(wrapper) == ("body/article", "")
+
+
+def test_condensed_gaps_keep_the_elements_of_texts():
+    def item(shape, optional=1):
+        return [shape, optional, None, 1]
+
+    gap = ["div a", "text", "/div", "text", "div a", "section", "text", "/div", "text", "div a", "text"]
+    condensed = page_wrappers.condense([item("body", 0), *map(item, gap), item("/div", 0), item("text", 0)])
+    shapes = ["body", "text", "div a", "text", "section", "text", "/section", "/div", "text"]
+    assert [i[0] for i in condensed] == shapes
+    assert [i[3] for i in condensed if i[0] == "text"] == [2, 2, 1, 1]
+
+
 def main_texts(*pages):
     """The texts of invented pages of one host, by the wrapper they share."""
     wrapper, *others = map(page_wrappers.page_items, pages)
