@@ -5,12 +5,14 @@ trimmed, its white-space runs collapsed to one space, and its shingles are the d
 three consecutive words. Similarity is the Jaccard index of two shingle sets.
 
 Pairs are found with an exact prefix-filtering similarity join rather than by comparing every
-pair. Shingles are put in one global order, rarest first. If two sets have Jaccard index at least
-``t``, they share at least ``ceil(t * |A|)`` shingles, so each set's first
-``|A| - ceil(t * |A|) + 1`` shingles in that order must meet the other set's. Candidates are the
-pairs that share such a prefix shingle and whose sizes are within the ratio ``t``; every candidate
-is then verified on the exact shingle strings. No pair above the threshold is missed, and because
-prefixes consist of rare shingles, the groups joined on a prefix shingle stay small.
+pair. Prompts go through it as numbers and their shingles as 64-bit hashes, so texts are moved only
+for the pairs found. Shingles that no other prompt has are dropped, and the others put in one global
+order, rarest first. If two sets have Jaccard index at least ``t``, they share at least
+``ceil(t * |A|)`` shingles, so a prompt with fewer shared ones has no partner, and all but the last
+``ceil(t * |A|) - 1`` of the others must meet the other set's. A pair that first meets in a shingle
+after which too few remain for the overlap it needs is left out at once. The overlap of the
+remaining ones is counted, and the result is verified on the exact shingle strings. No pair above
+the threshold is missed, and because the shingles joined on are rare, their groups stay small.
 
 Clusters are the connected components of the verified links, found by propagating the smallest
 prompt of each component along the links until nothing changes, with each round checkpointed.
@@ -18,12 +20,18 @@ prompt of each component along the links until nothing changes, with each round
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptledger.functions.text import collapse_white_space, simple_lower, white_space_trim
+from promptledger.llm.near_duplicates import shingle_sets
+from promptledger.llm.staging import staged
+from promptledger.llm.text_arrays import text_slices
 from promptledger.session import shared_dir
 
 SHINGLE_WORDS = 3
@@ -58,19 +66,29 @@ def content_key(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def shingle_sets(prompts: DataFrame, prompt_col: str = "prompt") -> DataFrame:
-    """Distinct normalized prompts: ``key``, ``norm``, ``shingles`` and their count ``n``."""
+def distinct_prompts(prompts: DataFrame, prompt_col: str = "prompt") -> DataFrame:
+    """Distinct normalized prompts, written once: a number ``doc`` and the text ``norm``."""
     norms = prompts.where(F.col(prompt_col).isNotNull()).select(normalize_prompt(F.col(prompt_col)).alias("norm")).distinct()
-    # Prompts under three words have no shingles and so never reach a candidate; no filter is
-    # applied here, because Spark would push it below the projections and repeat the whole
-    # normalisation and shingling inside the filter.
-    return with_shingles(norms.select(content_key(F.col("norm")).alias("key"), "norm"))
+    return staged(norms.select(F.monotonically_increasing_id().alias("doc"), "norm"), "prompts")
 
 
-def with_shingles(df: DataFrame, norm_col: str = "norm") -> DataFrame:
-    """Add ``shingles`` and their count ``n`` for the normalized prompt in ``norm_col``."""
-    worded = df.withColumn("_words", words_of(F.col(norm_col)))
-    return worded.withColumn("shingles", shingles(F.col("_words"))).drop("_words").withColumn("n", F.size("shingles"))
+def shingle_hashes(prompts: DataFrame) -> DataFrame:
+    """A row per prompt and distinct shingle: ``doc``, the size ``n`` of its set and the shingle's hash."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch.column("norm")):
+                hashes, offsets = shingle_sets(texts, SHINGLE_WORDS)
+                sizes = np.diff(offsets)
+                row = np.repeat(np.arange(len(sizes)), sizes)
+                docs = batch.column("doc").slice(texts.first, len(sizes)).take(pa.array(row))
+                yield pa.RecordBatch.from_arrays(
+                    [docs, pa.array(sizes[row].astype(np.int32)), pa.array(hashes.view(np.int64))], ["doc", "n", "shingle"]
+                )
+
+    # Shorter prompts have no shingles.
+    worded = prompts.where(F.col("norm").like("% " * (SHINGLE_WORDS - 1) + "%"))
+    return worded.select("doc", "norm").mapInArrow(read, "doc bigint, n int, shingle bigint")
 
 
 def _ratio(threshold: float) -> tuple[int, int]:
@@ -84,20 +102,23 @@ def _min_overlap(n: Column, threshold: float) -> Column:
     return ((n * F.lit(part) + F.lit(whole - 1)) / F.lit(whole)).cast("bigint")
 
 
-def _prefixes(sets: DataFrame, frequency: DataFrame, threshold: float) -> DataFrame:
-    """Each set's prefix shingles under the global rarest-first order."""
-    tokens = sets.select("key", "n", F.explode("shingles").alias("shingle"))
-    ranked = tokens.join(frequency, "shingle")
-    position = F.row_number().over(Window.partitionBy("key").orderBy(F.col("df").asc(), F.col("shingle").asc()))
-    prefix_len = F.col("n") - _min_overlap(F.col("n"), threshold) + F.lit(1)
-    in_prefix = ranked.withColumn("_pos", position).where(F.col("_pos") <= prefix_len)
-    # A shingle found in one prompt only cannot pair that prompt with another one.
-    return in_prefix.where(F.col("df") >= F.lit(2)).select("key", "n", "shingle")
+def _enough(overlap: Column, n_a: Column, n_b: Column, threshold: float) -> Column:
+    """Whether sets of these sizes with this overlap have Jaccard index >= ``threshold``."""
+    part, whole = _ratio(threshold)
+    return overlap * F.lit(part + whole) >= (n_a + n_b) * F.lit(part)
 
 
-def _size_compatible(n_a: Column, n_b: Column, threshold: float) -> Column:
-    part, whole = _ratio(threshold)
-    return (n_a * F.lit(part) <= n_b * F.lit(whole)) & (n_b * F.lit(part) <= n_a * F.lit(whole))
+def possible_partners(prompts: DataFrame, threshold: float) -> DataFrame:
+    """Prompts that share enough shingles with others: ``doc``, ``n``, those ``shared`` ones, rarest first, and
+    ``first``, how many of these must meet a partner's."""
+    rows = shingle_hashes(prompts)
+    common = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") > 1)
+    shared = rows.join(common, "shingle").repartition("doc").groupBy("doc", "n").agg(
+        F.collect_list(F.struct("df", "shingle")).alias("shared")
+    )
+    first = F.size("shared") - _min_overlap(F.col("n"), threshold) + F.lit(1)
+    enough = shared.withColumn("first", first.cast("int")).where(F.col("first") > 0)
+    return enough.withColumn("shared", F.sort_array("shared")["shingle"])
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -105,53 +126,62 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def candidate_pairs(sets: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Key pairs ``a < b`` sharing a prefix shingle with compatible sizes: a superset of the similar pairs."""
-    frequency = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
-        F.count(F.lit(1)).alias("df")
+def candidate_pairs(partners: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Numbers ``a < b`` of prompts that may overlap enough: a superset of the similar pairs."""
+    rows = partners.select(
+        "doc", "n", F.size("shared").alias("m"), F.posexplode(F.slice("shared", F.lit(1), F.col("first"))).alias("at", "shingle")
+    ).withColumn("rest", F.col("m") - F.col("at"))
+    left, right = (
+        rows.select("shingle", F.col("doc").alias(side), F.col("n").alias(f"n_{side}"), F.col("rest").alias(f"rest_{side}"))
+        for side in ("a", "b")
     )
-    prefix = _prefixes(sets.select("key", "shingles", "n"), frequency, threshold)
-    left = prefix.select(F.col("key").alias("a"), F.col("n").alias("n_a"), "shingle")
-    right = prefix.select(F.col("key").alias("b"), F.col("n").alias("n_b"), "shingle")
     return (
         left.join(right, "shingle")
-        .where((F.col("a") < F.col("b")) & _size_compatible(F.col("n_a"), F.col("n_b"), threshold))
+        .where(
+            (F.col("a") < F.col("b"))
+            & _enough(F.least("rest_a", "rest_b"), F.col("n_a"), F.col("n_b"), threshold)
+        )
         .select("a", "b")
         .distinct()
     )
 
 
-def written_once(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed to the shared folder, for inputs that feed several branches of a plan."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def similar_pairs(sets: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def similar_pairs(prompts: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """All pairs of distinct normalized prompts with Jaccard index >= ``threshold``, exactly.
 
-    ``sets`` comes from :func:`shingle_sets` and feeds four branches (frequencies, prefixes, both
-    sides of the check), so pass it through :func:`written_once`. Returns ``prompt_a < prompt_b``
-    (code-point order), their keys and ``similarity``.
+    ``prompts`` comes from :func:`distinct_prompts`. Returns ``prompt_a < prompt_b`` (code-point order), their
+    numbers and ``similarity``.
     """
-    candidates = candidate_pairs(sets, threshold)
-    sa = sets.select(F.col("key").alias("a"), F.col("norm").alias("t_a"), F.col("shingles").alias("s_a"))
-    sb = sets.select(F.col("key").alias("b"), F.col("norm").alias("t_b"), F.col("shingles").alias("s_b"))
-    scored = candidates.join(sa, "a").join(sb, "b").withColumn("similarity", jaccard(F.col("s_a"), F.col("s_b")))
+    partners = staged(possible_partners(prompts, threshold), "partners")
+    left, right = (
+        partners.select(F.col("doc").alias(side), F.col("n").alias(f"n_{side}"), F.col("shared").alias(f"s_{side}"))
+        for side in ("a", "b")
+    )
+    overlap = F.size(F.array_intersect("s_a", "s_b"))
+    met = candidate_pairs(partners, threshold).join(left, "a").join(right, "b")
+    pairs = staged(met.where(_enough(overlap, F.col("n_a"), F.col("n_b"), threshold)).select("a", "b"), "pairs")
+    found = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    texts = staged(prompts.select("doc", "norm").join(found, "doc"), "similar-prompts")
+    worded = texts.withColumn("shingles", shingles(words_of(F.col("norm"))))
+    sa, sb = (
+        worded.select(F.col("doc").alias(side), F.col("norm").alias(f"t_{side}"), F.col("shingles").alias(f"s_{side}"))
+        for side in ("a", "b")
+    )
+    scored = pairs.join(sa, "a").join(sb, "b").withColumn("similarity", jaccard(F.col("s_a"), F.col("s_b")))
     kept = scored.where(F.col("similarity") >= F.lit(threshold))
     a_first = F.col("t_a") < F.col("t_b")
     return kept.select(
         F.when(a_first, F.col("t_a")).otherwise(F.col("t_b")).alias("prompt_a"),
         F.when(a_first, F.col("t_b")).otherwise(F.col("t_a")).alias("prompt_b"),
         "similarity",
-        F.col("a").alias("key_a"),
-        F.col("b").alias("key_b"),
+        "a",
+        "b",
     )
 
 
 def near_duplicate_prompts(logs: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Pairs of different logged prompts whose shingle sets have Jaccard index >= ``threshold``."""
-    return similar_pairs(written_once(shingle_sets(logs)), threshold).select("prompt_a", "prompt_b", "similarity")
+    return similar_pairs(distinct_prompts(logs), threshold).select("prompt_a", "prompt_b", "similarity")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -185,25 +215,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def prompt_duplicate_clusters(logs: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Clusters of near-duplicate prompts: members, the cluster's smallest prompt, size and calls.
 
-    Components are found on the fixed-size prompt keys; each component is then named by its
-    smallest normalized prompt.
+    Components are found on the prompts' numbers; each component is then named by its smallest
+    normalized prompt.
     """
-    sets = written_once(shingle_sets(logs))
-    pairs = similar_pairs(sets, threshold)
-    components = connected_components(pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")))
-    members = components.join(sets.select(F.col("key").alias("node"), "norm"), "node")
-    named = members.groupBy("component").agg(
-        F.min("norm").alias("cluster"), F.count(F.lit(1)).alias("cluster_size")
-    )
-    per_prompt = (
-        logs.where(F.col("prompt").isNotNull())
-        .groupBy(content_key(normalize_prompt(F.col("prompt"))).alias("node"))
-        .agg(F.count(F.lit(1)).alias("_calls"))
-    )
-    calls = members.join(per_prompt, "node").groupBy("component").agg(F.sum("_calls").cast("bigint").alias("calls"))
-    return members.join(named, "component").join(calls, "component").select(
-        F.col("norm").alias("prompt"), "cluster", "cluster_size", "calls"
+    prompts = distinct_prompts(logs)
+    components = connected_components(similar_pairs(prompts, threshold).select("a", "b"))
+    members = components.join(prompts.withColumnRenamed("doc", "node"), "node")
+    calls = logs.groupBy(normalize_prompt(F.col("prompt")).alias("norm")).agg(F.count(F.lit(1)).alias("_calls"))
+    named = members.join(calls, "norm").groupBy("component").agg(
+        F.min("norm").alias("cluster"), F.count(F.lit(1)).alias("cluster_size"), F.sum("_calls").alias("calls")
     )
+    return members.join(named, "component").select(F.col("norm").alias("prompt"), "cluster", "cluster_size", "calls")
 
 
 def _cache_key(logs: DataFrame) -> DataFrame:
@@ -247,6 +269,11 @@ def prompt_cache_savings(logs: DataFrame) -> DataFrame:
     )
 
 
+def _model_key(norm: Column) -> Column:
+    """One key for the row's ``model`` and a normalized prompt."""
+    return content_key(F.concat_ws("\u0000", F.coalesce(F.col("model"), F.lit("\u0001")), norm))
+
+
 def semantic_cache_lookup(
     requests: DataFrame, logs: DataFrame, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
@@ -258,57 +285,37 @@ def semantic_cache_lookup(
     then the smallest log id. Returns ``request_id``, ``model``, ``cache_id``, ``similarity`` and the
     reused ``output``; requests without a match are left out.
     """
-    answered = logs.where(
-        F.col("prompt").isNotNull() & F.col("output").isNotNull() & (F.col("output") != F.lit(""))
-    ).select("id", "model", "output", normalize_prompt(F.col("prompt")).alias("norm"))
-    best_source = answered.groupBy("model", "norm").agg(F.min(F.struct("id", "output")).alias("_src"))
-    asked = requests.where(F.col("prompt").isNotNull()).select(
-        "request_id", "model", normalize_prompt(F.col("prompt")).alias("norm")
-    )
-    # One shingle set per (model, normalized prompt) on either side.
-    side_keys = content_key(F.concat_ws("\u0000", F.coalesce(F.col("model"), F.lit("\u0001")), F.col("norm")))
-    logged_sets = with_shingles(best_source.select(side_keys.alias("key"), "model", "norm"))
-    asked_sets = with_shingles(asked.select("model", "norm").distinct().select(side_keys.alias("key"), "model", "norm"))
-    frequency = (
-        logged_sets.select(F.explode("shingles").alias("shingle"))
-        .unionByName(asked_sets.select(F.explode("shingles").alias("shingle")))
-        .groupBy("shingle")
-        .agg(F.count(F.lit(1)).alias("df"))
+    answered = logs.where(F.col("prompt").isNotNull() & F.col("output").isNotNull() & (F.col("output") != F.lit("")))
+    asked = requests.where(F.col("prompt").isNotNull()).withColumn("norm", normalize_prompt(F.col("prompt")))
+    sources = answered.groupBy(_model_key(normalize_prompt(F.col("prompt"))).alias("key")).agg(
+        F.min(F.struct("id", "output")).alias("source")
     )
-    lp = _prefixes(logged_sets.select("key", "shingles", "n"), frequency, threshold).select(
-        F.col("key").alias("lk"), F.col("n").alias("ln"), "shingle"
+    pairs = similar_pairs(distinct_prompts(answered.select("prompt").union(asked.select("prompt"))), threshold)
+    pairs = staged(pairs.select("prompt_a", "prompt_b", "similarity"), "similar-pairs")
+    offers = pairs.union(pairs.select("prompt_b", "prompt_a", "similarity")).toDF("norm", "other", "similarity")
+    offers = asked.select("model", "norm").join(offers, "norm").select(
+        _model_key(F.col("norm")).alias("asked_key"), _model_key(F.col("other")).alias("key"), "similarity"
     )
-    ap = _prefixes(asked_sets.select("key", "shingles", "n"), frequency, threshold).select(
-        F.col("key").alias("ak"), F.col("n").alias("an"), "shingle"
+    similar = offers.distinct().join(sources, "key").groupBy(F.col("asked_key").alias("key")).agg(
+        F.max(F.struct("similarity", (-F.col("source.id")).alias("newest_last"), "source")).alias("similar")
     )
-    candidates = lp.join(ap, "shingle").where(_size_compatible(F.col("ln"), F.col("an"), threshold)).select("lk", "ak").distinct()
-    logged_meta = logged_sets.select(F.col("key").alias("lk"), F.col("model").alias("lm"), F.col("norm").alias("ln_norm"), F.col("shingles").alias("ls"))
-    asked_meta = asked_sets.select(F.col("key").alias("ak"), F.col("model").alias("am"), F.col("norm").alias("an_norm"), F.col("shingles").alias("as_"))
-    fuzzy = (
-        candidates.join(logged_meta, "lk")
-        .join(asked_meta, "ak")
-        .where(F.col("lm").eqNullSafe(F.col("am")))
-        .withColumn("similarity", jaccard(F.col("ls"), F.col("as_")))
-        .where(F.col("similarity") >= F.lit(threshold))
-        .select(F.col("am").alias("model"), F.col("an_norm").alias("norm"), F.col("ln_norm").alias("source_norm"), "similarity")
+    # An equal prompt is as similar as can be; another one with the same shingles wins by a smaller id only.
+    equal = F.col("source").isNotNull() & ~F.coalesce(
+        (F.col("similar.similarity") == F.lit(1.0)) & (F.col("similar.source.id") < F.col("source.id")), F.lit(False)
     )
-    exact = asked.select("model", "norm").distinct().join(
-        best_source.select(F.col("model").alias("_m"), F.col("norm").alias("_n")),
-        F.col("model").eqNullSafe(F.col("_m")) & (F.col("norm") == F.col("_n")),
-    ).select("model", "norm", F.col("norm").alias("source_norm"), F.lit(1.0).alias("similarity"))
-    matches = fuzzy.unionByName(exact).join(
-        best_source.select(F.col("model").alias("_m"), F.col("norm").alias("_sn"), "_src"),
-        F.col("model").eqNullSafe(F.col("_m")) & (F.col("source_norm") == F.col("_sn")),
-    )
-    best = matches.groupBy("model", "norm").agg(
-        F.max(F.struct(F.col("similarity"), (-F.col("_src")["id"]).alias("_neg_id"), F.col("_src")["id"].alias("id"), F.col("_src")["output"].alias("output"))).alias("_best")
-    )
-    return asked.join(best, asked["model"].eqNullSafe(best["model"]) & (asked["norm"] == best["norm"])).select(
-        "request_id",
-        asked["model"],
-        F.col("_best")["id"].alias("cache_id"),
-        F.col("_best")["similarity"].alias("similarity"),
-        F.col("_best")["output"].alias("output"),
+    best = F.when(equal, F.col("source")).otherwise(F.col("similar.source"))
+    return (
+        asked.select("request_id", "model", _model_key(F.col("norm")).alias("key"))
+        .join(sources, "key", "left")
+        .join(similar, "key", "left")
+        .where(F.col("source").isNotNull() | F.col("similar").isNotNull())
+        .select(
+            "request_id",
+            "model",
+            best["id"].alias("cache_id"),
+            F.when(equal, F.lit(1.0)).otherwise(F.col("similar.similarity")).alias("similarity"),
+            best["output"].alias("output"),
+        )
     )
 
 
