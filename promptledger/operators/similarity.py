@@ -67,9 +67,13 @@ def content_key(text: Column) -> Column:
 
 
 def distinct_prompts(prompts: DataFrame, prompt_col: str = "prompt") -> DataFrame:
-    """Distinct normalized prompts, written once: a number ``doc`` and the text ``norm``."""
-    norms = prompts.where(F.col(prompt_col).isNotNull()).select(normalize_prompt(F.col(prompt_col)).alias("norm")).distinct()
-    return staged(norms.select(F.monotonically_increasing_id().alias("doc"), "norm"), "prompts")
+    """Distinct normalized prompts, written once: a number ``doc``, the text ``norm`` and its number of ``calls``."""
+    norms = (
+        prompts.where(F.col(prompt_col).isNotNull())
+        .groupBy(normalize_prompt(F.col(prompt_col)).alias("norm"))
+        .agg(F.count(F.lit(1)).alias("calls"))
+    )
+    return staged(norms.select(F.monotonically_increasing_id().alias("doc"), "norm", "calls"), "prompts")
 
 
 def shingle_hashes(prompts: DataFrame) -> DataFrame:
@@ -220,12 +224,11 @@ def prompt_duplicate_clusters(logs: DataFrame, threshold: float = DEFAULT_THRESH
     """
     prompts = distinct_prompts(logs)
     components = connected_components(similar_pairs(prompts, threshold).select("a", "b"))
-    members = components.join(prompts.withColumnRenamed("doc", "node"), "node")
-    calls = logs.groupBy(normalize_prompt(F.col("prompt")).alias("norm")).agg(F.count(F.lit(1)).alias("_calls"))
-    named = members.join(calls, "norm").groupBy("component").agg(
-        F.min("norm").alias("cluster"), F.count(F.lit(1)).alias("cluster_size"), F.sum("_calls").alias("calls")
+    members = staged(prompts.join(components.withColumnRenamed("node", "doc"), "doc"), "members")
+    named = members.groupBy("component").agg(
+        F.min("norm").alias("cluster"), F.count(F.lit(1)).alias("cluster_size"), F.sum("calls").alias("calls")
     )
-    return members.join(named, "component").select(F.col("norm").alias("prompt"), "cluster", "cluster_size", "calls")
+    return members.select("component", F.col("norm").alias("prompt")).join(named, "component").drop("component")
 
 
 def _cache_key(logs: DataFrame) -> DataFrame:
