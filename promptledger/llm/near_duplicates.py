@@ -8,7 +8,7 @@ link is confirmed on the full shingle sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -125,6 +125,29 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
+def similar_sets(sets: list, percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function of a set's number and those of others: the others that it shares ``percent`` of their union with.
+
+    It counts common members of all the others at once, which takes a small part of the time of single comparisons.
+    """
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    members = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    own = np.zeros(len(members), bool)
+
+    def similar_to(i: int, others: np.ndarray) -> np.ndarray:
+        mine, size = members[starts[i] : starts[i] + sizes[i]], sizes[others]
+        ends = np.cumsum(size)
+        place = np.arange(size.sum()) + np.repeat(starts[others] - ends + size, size)
+        own[mine] = True
+        found = np.concatenate([[0], np.cumsum(own[members[place]])])
+        own[mine] = False
+        common = found[ends] - found[ends - size]
+        return others[100 * common >= percent * (size + sizes[i] - common)]
+
+    return similar_to
+
+
 def estimates(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Estimated similarity of sets by their registers, row by row, less chance collisions."""
     return ((a == b).mean(axis=1) - CHANCE_MATCH) / (1 - CHANCE_MATCH)
@@ -170,20 +193,41 @@ def links_within(ids: list, sides: list, sets: list, registers: np.ndarray, perc
     groups = np.split(order, np.flatnonzero(np.diff(roots[order])) + 1)
     side, across = np.array(sides), len(set(sides)) > 1
     first = 0
+    similar_to = similar_sets(sets, percent) if len(groups) > 1 else None
     for group in groups:
         earlier = order[:first]
         first += len(group)
         for i in group.tolist() if len(earlier) else ():
             others = earlier[side[earlier] != side[i]] if across else earlier
-            estimate = estimates(registers[others], registers[i])
-            near = np.flatnonzero(estimate >= least)
-            for j in others[near[np.argsort(-estimate[near], kind="stable")]].tolist():
-                if join(i, j):
+            near = others[estimates(registers[others], registers[i]) >= least]
+            for j in similar_to(i, near).tolist():
+                a, b = root(i), root(j)
+                if a != b:
+                    parent[a] = b
                     yield ids[i], ids[j]
 
 
+def to_smallest(links: Iterable[tuple]) -> list[tuple]:
+    """Links of each id to the smallest one that it is joined to by ``links``."""
+    parent: dict = {}
+
+    def root(x: int) -> int:
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in links:
+        low, high = sorted((root(a), root(b)))
+        parent[high] = low
+    return [(x, root(x)) for x in parent if root(x) != x]
+
+
 def confirmed_links(candidates: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links between documents of the same ``task`` (sorted together), confirmed on their full sets."""
+    """Documents of the same ``task`` (sorted together) that are joined by links confirmed on their full sets.
+
+    Each is linked to the smallest id that it is joined to, so that no long chains are left to follow.
+    """
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def table(links: list) -> pa.RecordBatch:
@@ -202,7 +246,7 @@ def confirmed_links(candidates: DataFrame, shingle_words: int, percent: int) ->
                     row = texts.first + k
                     if tasks[row] != task:
                         if len(ids) > 1:
-                            links += links_within(ids, sides, sets, np.array(registers), percent)
+                            links += to_smallest(links_within(ids, sides, sets, np.array(registers), percent))
                         task, ids, sides, sets, registers = tasks[row], [], [], [], []
                     ids.append(doc_ids[row])
                     sides.append(blocks[row])
@@ -210,7 +254,7 @@ def confirmed_links(candidates: DataFrame, shingle_words: int, percent: int) ->
                     registers.append(rows[k])
             yield table(links)
         if len(ids) > 1:
-            yield table(list(links_within(ids, sides, sets, np.array(registers), percent)))
+            yield table(to_smallest(links_within(ids, sides, sets, np.array(registers), percent)))
 
     by_task = candidates.repartition("task").sortWithinPartitions("task", "doc_id")
     return by_task.select("task", "doc_id", "block", "text").mapInArrow(confirm, "a bigint, b bigint")

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from promptledger.llm import (
+    components,
     length_histogram,
     mixing,
     near_duplicates,
@@ -189,6 +190,34 @@ def test_links_join_all_similar_sets_of_a_group(blocks):
                 assert group[a] == group[b]
 
 
+def test_sets_just_below_the_limit_are_not_compared_one_by_one(monkeypatch):
+    np, rng = near_duplicates.np, random.Random(3)
+    common = rng.sample(range(2**62), 92)
+    sets = [np.unique(np.array(common + rng.sample(range(2**62), 14), np.uint64)) for _ in range(200)]
+    registers = near_duplicates.registers_of(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    compared, similar = [], near_duplicates.similar
+    monkeypatch.setattr(near_duplicates, "similar", lambda *pair: compared.append(pair) or similar(*pair))
+    assert not list(near_duplicates.links_within(list(range(200)), [0] * 200, sets, registers, 80))
+    assert len(compared) < near_duplicates.BANDS * 200
+
+
+def test_documents_of_a_task_are_linked_to_the_smallest_of_their_group(spark):
+    words = [f"w{i}" for i in range(160)]
+    rows = [(0, d, 0, " ".join(words[3 * d : 3 * d + 100])) for d in range(20)]  # each is similar to the next few only
+    candidates = spark.createDataFrame(rows, "task int, doc_id bigint, block bigint, text string")
+    links = near_duplicates.confirmed_links(candidates, 2, 80).collect()
+    assert sorted(map(tuple, links)) == [(d, 0) for d in range(1, 20)]
+
+
+@pytest.mark.parametrize("edges, most_steps", [([(0, i) for i in range(1, 50)], 0), ([(i, i + 1) for i in range(49)], 12)])
+def test_components_take_few_steps(spark, edges, most_steps, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "staged", lambda df, name: written.append(name) or staging.staged(df, name))
+    found = components.connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
+    assert sorted(map(tuple, found)) == [(i, 0) for i in range(50)]
+    assert len(written) <= 1 + most_steps
+
+
 def test_one_document_of_each_group_stays(documents, rows):
     kept = near_duplicates.keep_one_of_each_group(documents)
     assert kept.columns == documents.columns
